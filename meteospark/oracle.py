@@ -13,4 +13,6 @@ def reference_sql() -> dict[str, str]:
         "daily_summary_local_days": ref.DAILY_SUMMARY_LOCAL_DAYS_SQL,
         "station_daily_summary": ref.STATION_DAILY_SUMMARY_SQL,
         "station_daily_summary_local": ref.STATION_DAILY_SUMMARY_LOCAL_SQL,
+        "parse_payloads": ref.PARSE_PAYLOADS_SQL,
+        "payload_hourly_rows": ref.PAYLOAD_HOURLY_ROWS_SQL,
     }

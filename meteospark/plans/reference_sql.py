@@ -163,3 +163,66 @@ DAILY_SUMMARY_LOCAL_DAYS_SQL = _without_submitted(_summary_sql("local"))
 STATION_DAILY_SUMMARY_SQL = _station_sql("utc")
 # One row per station and local day, latest submitted request winning.
 STATION_DAILY_SUMMARY_LOCAL_SQL = _station_sql("local")
+
+
+def _json_has(path: str) -> str:
+    return f"coalesce(json_type(body, '{path}') NOT IN ('NULL'), false)"
+
+
+def _payload_status_sql() -> str:
+    from meteospark.schemas import HOURLY_VARIABLES
+    hourly_needed = ["time"] + USED_HOURLY_VARIABLES
+    daily_needed = ["time"] + DAILY_VARIABLES
+    h_len = [f"CASE WHEN {_json_has('$.hourly.' + n)} THEN json_array_length(body, '$.hourly.{n}') END"
+             for n in ["time"] + HOURLY_VARIABLES]
+    d_len = [f"CASE WHEN {_json_has('$.daily.' + n)} THEN json_array_length(body, '$.daily.{n}') END"
+             for n in daily_needed]
+    return f"""
+SELECT request_id, station_id, fetched_at, http_status, body,
+  CASE
+    WHEN http_status <> 200 THEN 'http_error'
+    WHEN NOT coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) THEN 'bad_json'
+    WHEN NOT {_json_has('$.hourly')} THEN 'no_hourly'
+    WHEN NOT {_json_has('$.daily')} THEN 'no_daily'
+    WHEN NOT ({' AND '.join(_json_has('$.hourly.' + n) for n in hourly_needed)}
+              AND {' AND '.join(_json_has('$.daily.' + n) for n in daily_needed)}) THEN 'missing_array'
+    WHEN least({', '.join(h_len)}) <> greatest({', '.join(h_len)})
+      OR least({', '.join(d_len)}) <> greatest({', '.join(d_len)}) THEN 'unequal_length'
+    WHEN len(list_distinct(from_json(json_extract(body, '$.daily.time'), '["BIGINT"]')))
+         < json_array_length(body, '$.daily.time') THEN 'repeated_day'
+    ELSE 'ok'
+  END AS status
+FROM payloads
+"""
+
+
+# Status of every landed body: the first defect that makes it unusable, or 'ok'.
+PARSE_PAYLOADS_SQL = f"""
+SELECT request_id, station_id, fetched_at, status,
+  CASE WHEN status = 'ok' THEN CAST(json_array_length(body, '$.hourly.time') AS INTEGER) END AS n_hours,
+  CASE WHEN status = 'ok' THEN CAST(json_array_length(body, '$.daily.time') AS INTEGER) END AS n_days
+FROM ({_payload_status_sql()})
+"""
+
+
+def _hourly_rows_sql() -> str:
+    from meteospark.schemas import HOURLY_VARIABLES
+    arrays = ",\n  ".join(
+        f"unnest(coalesce(from_json(json_extract(body, '$.hourly.{v}'), '[\"DOUBLE\"]'), "
+        f"list_transform(range(n), lambda i: NULL::DOUBLE))) AS {v}"
+        for v in HOURLY_VARIABLES)
+    return f"""
+WITH ok AS (
+  SELECT DISTINCT ON (request_id, body) request_id, station_id, body,
+         CAST(json_array_length(body, '$.hourly.time') AS BIGINT) AS n
+  FROM ({_payload_status_sql()}) WHERE status = 'ok'
+)
+SELECT request_id, station_id,
+  unnest(from_json(json_extract(body, '$.hourly.time'), '["BIGINT"]')) AS time,
+  {arrays}
+FROM ok
+"""
+
+
+# Hourly rows of every usable body, each distinct (request, body) once.
+PAYLOAD_HOURLY_ROWS_SQL = _hourly_rows_sql()
