@@ -132,9 +132,16 @@ def summarize_days(hours: DataFrame) -> DataFrame:
 
 
 def request_day_summary(hourly: DataFrame, daily: DataFrame, valid: DataFrame,
-                        day_basis: str = "utc") -> DataFrame:
-    """Summary rows per request and day, with the request's ``submitted_at`` kept for merging."""
+                        day_basis: str = "utc", only_days: DataFrame | None = None) -> DataFrame:
+    """Summary rows per request and day, with the request's ``submitted_at`` kept for merging.
+
+    ``only_days`` (station_id, date) restricts the work to those station-days:
+    the day rows are cut first, so the hourly join touches nothing else.
+    """
     days = sun_days(daily, valid, day_basis)
+    if only_days is not None:
+        days = days.join(only_days.select("station_id", "date").distinct(),
+                         ["station_id", "date"], "left_semi")
     return summarize_days(hours_with_days(hourly, days, day_basis))
 
 
@@ -161,6 +168,6 @@ def latest_request_wins(summary: DataFrame) -> DataFrame:
 
 
 def station_daily_summary(hourly: DataFrame, daily: DataFrame, valid: DataFrame,
-                          day_basis: str = "utc") -> DataFrame:
+                          day_basis: str = "utc", only_days: DataFrame | None = None) -> DataFrame:
     """One summary row per station and day; overlapping requests resolved to the latest."""
-    return latest_request_wins(request_day_summary(hourly, daily, valid, day_basis))
+    return latest_request_wins(request_day_summary(hourly, daily, valid, day_basis, only_days))
