@@ -23,7 +23,10 @@ def hourly_metric_readings(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     df = rd.metric_readings(t.hourly_readings, t.daily_sun, t.requests)
     path = out_path or fresh_folder(spark, "hourly_metric_readings")
-    df.write.mode("overwrite").partitionBy("date").parquet(path)
+    # Range partitioning on (date, station) keeps each task's dates contiguous, so files
+    # per date stay few, while a large date still spreads over several tasks.
+    (df.repartitionByRange("date", "station_id")
+     .write.mode("overwrite").partitionBy("date").parquet(path))
     back = spark.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 

@@ -2,9 +2,9 @@
 
 Bodies are decoded once with ``from_json`` against ``BODY_SCHEMA``; nothing is
 inferred. A body that is not one complete JSON object lands in the corrupt
-record column and is classified ``bad_json``. The flattening uses
-``posexplode`` over the time array and positional ``get`` on every other
-array, so an absent unused array yields NULLs instead of dropping the body.
+record column and is classified ``bad_json``. The flattening zips
+each block's arrays and inlines them; an absent unused array is replaced by
+NULLs first, so it never drops the body.
 """
 
 from __future__ import annotations
@@ -119,15 +119,15 @@ def variable_inventory(payloads: DataFrame) -> DataFrame:
 def usable_payloads(payloads: DataFrame) -> DataFrame:
     """Decoded bodies with status 'ok', one per distinct (request_id, body).
 
-    Bodies are compared by their SHA-256, so the de-duplicating shuffle moves a
-    fixed-width key rather than comparing whole bodies.
+    Bodies are compared by their SHA-256, a fixed-width key. The status filter
+    sits above the de-duplication on purpose: pushed down next to the decode,
+    Catalyst would inline the JSON parse into every branch of the status
+    expression and parse each body dozens of times.
     """
-    landed = (
-        payloads.filter(F.col("http_status") == 200)
-        .withColumn("body_sha", F.sha2("body", 256))
-        .dropDuplicates(["request_id", "body_sha"])
-    )
-    return classify(decode(landed)).filter(F.col("status") == "ok")
+    landed = payloads.filter(F.col("http_status") == 200).withColumn("body_sha",
+                                                                     F.sha2("body", 256))
+    return (classify(decode(landed)).dropDuplicates(["request_id", "body_sha"])
+            .filter(F.col("status") == "ok"))
 
 
 def latest_usable_payload(payloads: DataFrame) -> DataFrame:
@@ -138,24 +138,31 @@ def latest_usable_payload(payloads: DataFrame) -> DataFrame:
             .filter("_rank = 1").drop("_rank"))
 
 
+def _zip_rows(usable: DataFrame, block: str, names: list[str], types: dict) -> DataFrame:
+    """One row per position of ``{block}.time``: the block's arrays zipped and inlined.
+
+    An absent array becomes a same-length array of NULLs first, because
+    ``arrays_zip`` would otherwise return NULL and drop the whole body.
+    ``inline`` emits each position once without copying the arrays per row.
+    """
+    n = F.size(F.col(f"doc.{block}.time"))
+    arrays = [F.coalesce(F.col(f"doc.{block}.{v}"),
+                         F.array_repeat(F.lit(None).cast(types[v]), n)).alias(v)
+              for v in ["time"] + names]
+    return usable.select("request_id", "station_id", F.inline(F.arrays_zip(*arrays)))
+
+
 def hourly_rows(usable: DataFrame) -> DataFrame:
     """One row per position of ``hourly.time`` with the eighteen variables, units unchanged."""
-    exploded = usable.select("request_id", "station_id", "doc.hourly",
-                             F.posexplode("doc.hourly.time").alias("pos", "time"))
-    return exploded.select(
-        "request_id", "station_id", "time",
-        *[F.get(F.col(f"hourly.{v}"), F.col("pos")).alias(v) for v in HOURLY_VARIABLES],
-    )
+    types = {"time": "bigint", **{v: "double" for v in HOURLY_VARIABLES}}
+    return _zip_rows(usable, "hourly", HOURLY_VARIABLES, types)
 
 
 def daily_rows(usable: DataFrame) -> DataFrame:
     """One row per position of ``daily.time`` with sun times and daylight duration."""
-    exploded = usable.select("request_id", "station_id", "doc.daily",
-                             F.posexplode("doc.daily.time").alias("pos", "time"))
-    return exploded.select(
-        "request_id", "station_id", "time",
-        *[F.get(F.col(f"daily.{v}"), F.col("pos")).alias(v) for v in DAILY_VARIABLES],
-    )
+    types = {"time": "bigint", "sunrise": "bigint", "sunset": "bigint",
+             "daylight_duration": "double"}
+    return _zip_rows(usable, "daily", DAILY_VARIABLES, types)
 
 
 def payload_attempts(payloads: DataFrame) -> DataFrame:
