@@ -73,7 +73,9 @@ def _length_range(block: str, names: list[str]) -> tuple[Column, Column]:
 
 def classify(decoded: DataFrame) -> DataFrame:
     """Add ``status`` (first defect or 'ok'), ``n_hours`` and ``n_days`` to decoded payloads."""
-    bad_json = F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull()
+    # from_json stops at the end of the first object, so text after it is checked apart.
+    bad_json = (F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull()
+                | ~F.regexp_like(F.col("body"), F.lit(r"\}\s*$")))
     h_min, h_max = _length_range("hourly", HOURLY_ARRAYS)
     d_min, d_max = _length_range("daily", DAILY_ARRAYS)
     d_time = F.col("doc.daily.time")
@@ -106,7 +108,7 @@ def variable_inventory(payloads: DataFrame) -> DataFrame:
     """Which hourly arrays each decodable body lacks, and its array length range."""
     d = decode(payloads).filter(
         F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-        & F.col("doc.hourly").isNotNull())
+        & F.regexp_like(F.col("body"), F.lit(r"\}\s*$")) & F.col("doc.hourly").isNotNull())
     names = sorted(HOURLY_ARRAYS)
     missing = F.filter(
         F.array(*[F.when(F.col(f"doc.hourly.{n}").isNull(), F.lit(n)) for n in names]),
