@@ -203,3 +203,29 @@ def implausible(hourly: DataFrame) -> DataFrame:
     )
     return (hourly.withColumn("issue", issue).filter(F.col("issue").isNotNull())
             .select("request_id", "station_id", "time", "issue"))
+
+
+def latest_conditions(deduped: DataFrame) -> DataFrame:
+    """Per station: its latest hour and, per measure, the converted value at the latest
+    hour where that measure is known."""
+    from meteospark.functions.units import fahrenheit_to_celsius, inches_to_mm, knots_to_m_per_s
+
+    measures = {
+        "temperature_c": fahrenheit_to_celsius(nan_to_null(F.col("temperature_2m"))),
+        "wind_speed_m_per_s": knots_to_m_per_s(nan_to_null(F.col("wind_speed_10m"))),
+        "rain_mm": inches_to_mm(nan_to_null(F.col("rain"))),
+        "relative_humidity": nan_to_null(F.col("relative_humidity_2m")),
+    }
+    rows = deduped.select("station_id", "time", *[c.alias(n) for n, c in measures.items()])
+    return rows.groupBy("station_id").agg(
+        F.max("time").alias("latest_time"),
+        *[F.max_by(n, F.when(F.col(n).isNotNull(), F.col("time"))).alias(n) for n in measures])
+
+
+def heavy_rain_hours(hourly: DataFrame, threshold_inch: float = 0.3) -> DataFrame:
+    """Per station-hour with a heavy reading: the largest rain in mm and first landing."""
+    rain = nan_to_null(F.col("rain"))
+    return (hourly.filter(rain >= threshold_inch)
+            .groupBy("station_id", "time")
+            .agg(F.max(rain * 25.4).alias("max_rain_mm"),
+                 F.min("landed_at").alias("first_landed_at")))

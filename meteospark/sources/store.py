@@ -31,10 +31,13 @@ class DuplicateKeyError(ValueError):
 class SnapshotStore:
     """A table keyed by (station_id, date) stored as committed snapshots under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema=STORE_SCHEMA):
+    def __init__(self, spark: SparkSession, root: str, schema=STORE_SCHEMA,
+                 keys: list[str] | None = None, partition_by_month: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = keys or STORE_KEYS
+        self.partitioned = partition_by_month
 
     # -- file system -----------------------------------------------------------------
     def _fs(self):
@@ -70,7 +73,8 @@ class SnapshotStore:
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        on_disk = T.StructType(self.schema.fields + [T.StructField(_PARTITION, T.DateType())])
+        extra = [T.StructField(_PARTITION, T.DateType())] if self.partitioned else []
+        on_disk = T.StructType(self.schema.fields + extra)
         return (self.spark.read.schema(on_disk).parquet(self._path(version))
                 .select(*self.schema.fieldNames()))
 
@@ -81,10 +85,13 @@ class SnapshotStore:
             version = versions[-1][0]  # replace an unfinished attempt
         else:
             version = (versions[-1][0] + 1) if versions else 1
-        (rows.select(*self.schema.fieldNames())
-         .withColumn(_PARTITION, F.trunc("date", "month"))
-         .repartition(_PARTITION)
-         .write.mode("overwrite").partitionBy(_PARTITION).parquet(self._path(version)))
+        out = rows.select(*self.schema.fieldNames())
+        if self.partitioned:
+            (out.withColumn(_PARTITION, F.trunc("date", "month"))
+             .repartitionByRange(_PARTITION, *self.keys)
+             .write.mode("overwrite").partitionBy(_PARTITION).parquet(self._path(version)))
+        else:
+            out.write.mode("overwrite").parquet(self._path(version))
         return version
 
     def create_if_absent(self, initial: DataFrame | None = None) -> None:
@@ -100,20 +107,23 @@ class SnapshotStore:
         A batch with a NULL or repeated key is refused before anything is
         written. Replacing is by key, so applying a batch twice equals once.
         """
-        check_batch_keys(batch)
+        check_batch_keys(batch, self.keys)
         current = self.read()
-        merged = current.join(batch.select(*STORE_KEYS), STORE_KEYS, "left_anti").unionByName(
+        merged = current.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(
             batch.select(*self.schema.fieldNames()))
         return self.commit(merged)
 
 
-def check_batch_keys(batch: DataFrame) -> None:
+def check_batch_keys(batch: DataFrame, keys: list[str] = STORE_KEYS) -> None:
     """Raise ``DuplicateKeyError`` if any key column is NULL or a key repeats."""
-    null_keys = F.count_if(F.col("station_id").isNull() | F.col("date").isNull())
-    stats = batch.groupBy(*STORE_KEYS).agg(F.count("*").alias("n")).agg(
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    null_keys = F.count_if(any_null)
+    stats = batch.groupBy(*keys).agg(F.count("*").alias("n")).agg(
         F.coalesce(F.max("n"), F.lit(0)).alias("max_n"),
         null_keys.alias("null_keys")).first()
     if stats["null_keys"]:
-        raise DuplicateKeyError("batch has a NULL station_id or date")
+        raise DuplicateKeyError(f"batch has a NULL key in {keys}")
     if stats["max_n"] > 1:
-        raise DuplicateKeyError("batch repeats a (station_id, date) key")
+        raise DuplicateKeyError(f"batch repeats a key of {keys}")
