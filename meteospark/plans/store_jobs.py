@@ -108,9 +108,12 @@ def payload_daily_job(spark: SparkSession, data_dir: str, store_root: str | None
     store = store_from_table(spark, data_dir, store_root or f"{run_dir}/store")
     t = Tables(spark, data_dir)
     _quarantine_requests(spark, t.requests, run_dir)
-    defective = pl.classify(pl.decode(t.payloads)).filter(F.col("status") != "ok")
-    stage(spark, defective.select("request_id", "station_id", "fetched_at", "http_status",
-                                  "status", "body"), f"{run_dir}/quarantine/payloads")
+    # Stage the statuses first: a status filter next to the decode would make Catalyst
+    # inline the JSON parse into every branch of the status expression.
+    classified = stage(spark, pl.classify(pl.decode(t.payloads)).select(
+        "request_id", "station_id", "fetched_at", "http_status", "status", "body"),
+        f"{run_dir}/classified_payloads")
+    stage(spark, classified.filter(F.col("status") != "ok"), f"{run_dir}/quarantine/payloads")
     batch = export_rows(sm.latest_request_wins(payload_request_summary(t.requests, t.payloads)))
     run_sinks(spark, batch, run_dir, store, sinks)
     return store.read()
