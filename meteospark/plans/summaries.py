@@ -50,3 +50,18 @@ def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_daily_summary_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station daily summary on local days."""
     return station_day_rows(spark, data_dir, "local")
+
+
+def clean_station_name(name):
+    """Trim white space at both ends and collapse inner runs to one space (Unicode-aware)."""
+    from pyspark.sql import functions as F
+    return F.regexp_replace(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
+
+
+def summary_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station daily summary with the catalog's cleaned name, country and time zone."""
+    from pyspark.sql import functions as F
+    stations = Tables(spark, data_dir).stations.select(
+        "station_id", clean_station_name(F.col("name")).alias("station_name"),
+        "country_code", "timezone")
+    return station_day_rows(spark, data_dir).join(stations, "station_id", "left")
