@@ -15,4 +15,7 @@ def reference_sql() -> dict[str, str]:
         "station_daily_summary_local": ref.STATION_DAILY_SUMMARY_LOCAL_SQL,
         "parse_payloads": ref.PARSE_PAYLOADS_SQL,
         "payload_hourly_rows": ref.PAYLOAD_HOURLY_ROWS_SQL,
+        "late_landed_hours": ref.LATE_LANDED_HOURS_SQL,
+        "implausible_readings": ref.IMPLAUSIBLE_READINGS_SQL,
+        "hourly_completeness": ref.HOURLY_COMPLETENESS_SQL,
     }

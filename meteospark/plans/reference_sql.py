@@ -226,3 +226,68 @@ FROM ok
 
 # Hourly rows of every usable body, each distinct (request, body) once.
 PAYLOAD_HOURLY_ROWS_SQL = _hourly_rows_sql()
+
+
+# Hourly rows landed more than a day after their request's first row.
+LATE_LANDED_HOURS_SQL = """
+WITH f AS (SELECT request_id, min(landed_at) AS first_at FROM hourly_readings GROUP BY ALL)
+SELECT h.request_id, h.station_id, h.time, h.landed_at,
+       CAST(epoch(h.landed_at) - epoch(f.first_at) AS BIGINT) AS delay_seconds
+FROM hourly_readings h JOIN f USING (request_id)
+WHERE epoch(h.landed_at) - epoch(f.first_at) > 86400
+"""
+
+
+def _implausible_sql() -> str:
+    from meteospark.schemas import HOURLY_VARIABLES
+
+    def v(c):
+        return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+
+    nan_any = " OR ".join(f"coalesce(isnan({c}), false)" for c in HOURLY_VARIABLES)
+    return f"""
+SELECT request_id, station_id, time, issue FROM (
+  SELECT *, CASE
+    WHEN coalesce({v('relative_humidity_2m')} < 0 OR {v('relative_humidity_2m')} > 100, false)
+      THEN 'humidity_range'
+    WHEN coalesce({v('rain')} < 0, false) OR coalesce({v('showers')} < 0, false)
+      OR coalesce({v('snowfall')} < 0, false) THEN 'negative_precipitation'
+    WHEN coalesce({v('wind_speed_10m')} < 0, false) OR coalesce({v('wind_speed_80m')} < 0, false)
+      THEN 'negative_wind'
+    WHEN coalesce({v('wind_direction_10m')} < 0 OR {v('wind_direction_10m')} >= 360, false)
+      OR coalesce({v('wind_direction_80m')} < 0 OR {v('wind_direction_80m')} >= 360, false)
+      THEN 'direction_range'
+    WHEN coalesce({v('dew_point_2m')} > {v('temperature_2m')} + 0.5, false) THEN 'dew_above_air'
+    WHEN {nan_any} THEN 'nan_value'
+  END AS issue
+  FROM hourly_readings
+) WHERE issue IS NOT NULL
+"""
+
+
+# Hourly rows breaking a physical bound, with the first issue found.
+IMPLAUSIBLE_READINGS_SQL = _implausible_sql()
+
+# Arrived, distinct and missing hours per valid request and local day of its period.
+HOURLY_COMPLETENESS_SQL = "WITH " + REQUEST_CHECKS_CTE + f""",
+days AS (
+  SELECT request_id, station_id, utc_offset_seconds,
+         CAST(unnest(generate_series(ps, pe, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM valid
+),
+h AS (
+  SELECT h.request_id, {_day('h.time + v.utc_offset_seconds')} AS date, h.time,
+         h.temperature_2m, h.rain
+  FROM hourly_readings h JOIN valid v USING (request_id)
+),
+agg AS (
+  SELECT request_id, date, count(*) AS n_rows, count(DISTINCT time) AS n_hours,
+         count(*) FILTER (WHERE temperature_2m IS NULL OR isnan(temperature_2m)) AS null_temperature,
+         count(*) FILTER (WHERE rain IS NULL OR isnan(rain)) AS null_rain
+  FROM h GROUP BY ALL
+)
+SELECT d.request_id, d.station_id, d.date, coalesce(n_rows, 0) AS n_rows,
+       coalesce(n_hours, 0) AS n_hours, greatest(24 - coalesce(n_hours, 0), 0) AS missing_hours,
+       coalesce(null_temperature, 0) AS null_temperature, coalesce(null_rain, 0) AS null_rain
+FROM days d LEFT JOIN agg USING (request_id, date)
+"""

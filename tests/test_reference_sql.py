@@ -3,7 +3,7 @@
 import pytest
 
 from meteospark.oracle import reference_sql
-from meteospark.plans import payloads, summaries
+from meteospark.plans import payloads, quality, summaries
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 JOBS = {
@@ -17,6 +17,11 @@ JOBS = {
     "parse_payloads": (payloads.parse_payloads, ["request_id", "fetched_at", "status"]),
     "payload_hourly_rows": (payloads.payload_hourly_rows,
                             ["request_id", "time", "temperature_2m", "rain"]),
+    "late_landed_hours": (quality.late_landed_hours,
+                          ["request_id", "time", "landed_at", "delay_seconds"]),
+    "implausible_readings": (quality.implausible_readings,
+                             ["request_id", "station_id", "time", "issue"]),
+    "hourly_completeness": (quality.hourly_completeness, ["request_id", "date"]),
 }
 
 
