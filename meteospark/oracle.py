@@ -18,4 +18,6 @@ def reference_sql() -> dict[str, str]:
         "late_landed_hours": ref.LATE_LANDED_HOURS_SQL,
         "implausible_readings": ref.IMPLAUSIBLE_READINGS_SQL,
         "hourly_completeness": ref.HOURLY_COMPLETENESS_SQL,
+        "station_coverage_calendar": ref.STATION_COVERAGE_CALENDAR_SQL,
+        "request_redundancy": ref.REQUEST_REDUNDANCY_SQL,
     }

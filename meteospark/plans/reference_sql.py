@@ -291,3 +291,29 @@ SELECT d.request_id, d.station_id, d.date, coalesce(n_rows, 0) AS n_rows,
        coalesce(null_temperature, 0) AS null_temperature, coalesce(null_rain, 0) AS null_rain
 FROM days d LEFT JOIN agg USING (request_id, date)
 """
+
+_COVERED_DAYS = """,
+covered AS (
+  SELECT request_id, station_id, submitted_at,
+         CAST(unnest(generate_series(ps, pe, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM valid
+)
+"""
+
+# Station-days covered by valid requests, how often, and by which request last.
+STATION_COVERAGE_CALENDAR_SQL = "WITH " + REQUEST_CHECKS_CTE + _COVERED_DAYS + """
+SELECT station_id, date, count(*) AS n_requests,
+       arg_max(request_id, (submitted_at, request_id)) AS latest_request_id
+FROM covered GROUP BY ALL
+"""
+
+# Requested against distinct covered days per station.
+REQUEST_REDUNDANCY_SQL = "WITH " + REQUEST_CHECKS_CTE + _COVERED_DAYS + """,
+per AS (SELECT station_id, count(*) AS n_requests,
+               CAST(sum(datediff('day', ps, pe) + 1) AS BIGINT) AS requested_days
+        FROM valid GROUP BY ALL),
+dist AS (SELECT station_id, count(DISTINCT date) AS distinct_days FROM covered GROUP BY ALL)
+SELECT station_id, n_requests, requested_days, distinct_days,
+       CAST(requested_days AS DOUBLE) / distinct_days AS redundancy
+FROM per JOIN dist USING (station_id)
+"""

@@ -22,6 +22,8 @@ JOBS = {
     "implausible_readings": (quality.implausible_readings,
                              ["request_id", "station_id", "time", "issue"]),
     "hourly_completeness": (quality.hourly_completeness, ["request_id", "date"]),
+    "station_coverage_calendar": (quality.station_coverage_calendar, ["station_id", "date"]),
+    "request_redundancy": (quality.request_redundancy, ["station_id"]),
 }
 
 
