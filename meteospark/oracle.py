@@ -20,4 +20,6 @@ def reference_sql() -> dict[str, str]:
         "hourly_completeness": ref.HOURLY_COMPLETENESS_SQL,
         "station_coverage_calendar": ref.STATION_COVERAGE_CALENDAR_SQL,
         "request_redundancy": ref.REQUEST_REDUNDANCY_SQL,
+        "store_coverage_gaps": ref.STORE_COVERAGE_GAPS_SQL,
+        "validate_summary_batches": ref.VALIDATE_SUMMARY_BATCHES_SQL,
     }

@@ -317,3 +317,23 @@ SELECT station_id, n_requests, requested_days, distinct_days,
        CAST(requested_days AS DOUBLE) / distinct_days AS redundancy
 FROM per JOIN dist USING (station_id)
 """
+
+# Runs of dates missing between each station's first and last stored day.
+STORE_COVERAGE_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT station_id, date FROM weather_store),
+l AS (SELECT station_id, date, lag(date) OVER (PARTITION BY station_id ORDER BY date) AS prev
+      FROM d)
+SELECT station_id, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start,
+       CAST(datediff('day', prev, date) - 1 AS INTEGER) AS gap_days
+FROM l WHERE datediff('day', prev, date) > 1
+"""
+
+# Per exported batch: row count, key check status and latest export time.
+VALIDATE_SUMMARY_BATCHES_SQL = """
+SELECT batch_id, count(*) AS n_rows,
+  CASE WHEN count(*) FILTER (WHERE station_id IS NULL OR date IS NULL) > 0 THEN 'null_key'
+       WHEN count(*) > count(DISTINCT (station_id, date)) THEN 'repeated_key'
+       ELSE 'ok' END AS status,
+  max(exported_at) AS exported_at
+FROM summary_batches GROUP BY batch_id
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from meteospark.oracle import reference_sql
-from meteospark.plans import payloads, quality, summaries
+from meteospark.plans import payloads, quality, store_jobs, summaries
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 JOBS = {
@@ -24,6 +24,8 @@ JOBS = {
     "hourly_completeness": (quality.hourly_completeness, ["request_id", "date"]),
     "station_coverage_calendar": (quality.station_coverage_calendar, ["station_id", "date"]),
     "request_redundancy": (quality.request_redundancy, ["station_id"]),
+    "store_coverage_gaps": (store_jobs.store_coverage_gaps, ["station_id", "gap_start"]),
+    "validate_summary_batches": (store_jobs.validate_summary_batches, ["batch_id"]),
 }
 
 
