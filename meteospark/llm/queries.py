@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.llm import exact_dedup, mixing
+from meteospark.llm import bpe, exact_dedup, mixing, near_dedup, vector_search
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +22,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.document_copies(_documents(spark, data_dir)).select(
         "doc_id", "size", "source_size", "target",
         (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str,
+                     tokenizer_file: str | None = None) -> DataFrame:
+    """Every text as BPE ids and decoded again, as digests."""
+    encoded = _documents(spark, data_dir).select("doc_id", bpe.encode("text", tokenizer_file)
+                                                 .alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("ids", tokenizer_file), 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have nearly equal fingerprints, directly or over others."""
+    return near_dedup.near_groups(_documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return vector_search.top_k(vectors, F.col("vec_id") % 100 == 0, k=10)

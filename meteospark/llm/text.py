@@ -46,16 +46,24 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 class BoundedCache(dict):
-    """A memo of ``compute(key)`` that starts afresh when it holds ``limit`` entries."""
+    """A memo of ``compute(key)`` that keeps the keys in use, at most ``limit`` of them.
+
+    When half as many are new, they become the old ones, and the old ones that
+    were not asked for since are forgotten. Keys over 64 bytes are not kept.
+    """
 
     def __init__(self, compute, limit: int):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.half, self.old = compute, limit // 2, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
-        if len(key) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[key] = value
+        value = self.old.get(key)
+        if value is None:
+            value = self.compute(key)
+            if len(key) > 64:
+                return value
+        if len(self) >= self.half:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value
         return value
