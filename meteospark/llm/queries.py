@@ -2,16 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.llm import bpe, exact_dedup, mixing, near_dedup, vector_search
+from meteospark.llm import (
+    bpe, exact_dedup, language, mixing, near_dedup, quality, scoring, token_files, vector_search,
+)
+from meteospark.session import fresh_folder
+
+WORD_TOKENIZER, WORD_TOKENIZER_END = "word_bpe_49k.json", 1
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _remainder(of: int) -> Column:
+    """A hash of the doc_id that deals documents into ``of`` parts."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every text, by profiles of three quarters of the documents."""
+    held_out = _remainder(4) == 2
+    docs = _documents(spark, data_dir)
+    profiles = language.learn_profiles(docs.filter(~held_out))
+    found = language.identify("text", profiles)
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every text, by the labels of two thirds of the documents."""
+    held_out = _remainder(3) == 1
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out)
+    model = quality.learn(docs, labels.select("doc_id", "quality"))
+    return docs.select("doc_id", held_out.alias("held_out"),
+                       quality.score("text", model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents have equal texts, and which of them stay."""
     return exact_dedup.duplicate_groups(_documents(spark, data_dir))
@@ -44,3 +78,32 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return vector_search.top_k(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every text, by a model of six sevenths of the documents."""
+    held_out = _remainder(7) == 2
+    docs = _documents(spark, data_dir)
+    model = scoring.learn(docs.filter(~held_out))
+    return scoring.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+        "bits_per_byte")
+
+
+@F.arrow_udf("long")
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    return pa.array([zlib.crc32(x.values.to_numpy()) for x in ids], pa.int64())
+
+
+def stored_tokens(spark: SparkSession, data_dir: str,
+                  tokenizer_file: str | None = None) -> DataFrame:
+    """Every text's place and checksum in token files that were written and read back."""
+    folder = fresh_folder(spark, "token-files")
+    written = token_files.write_tokens(
+        _documents(spark, data_dir), f"{folder}/ids",
+        tokenizer_file or bpe.default_file(WORD_TOKENIZER), WORD_TOKENIZER_END)
+    written.write.parquet(f"{folder}/files")
+    read = token_files.read_documents(spark, spark.read.parquet(f"{folder}/files"))
+    return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"),
+                       _ids_crc32("ids").alias("ids_crc32"))

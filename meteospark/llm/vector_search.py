@@ -40,18 +40,15 @@ class KDTree:
         """Add the node of the rows in ``order``, and sort these rows by leaf in place."""
         own = points[order]
         low, high = own.min(axis=0), own.max(axis=0)
-        node = len(self.nodes)
+        smallest, node = int(ids[order].min()), len(self.nodes)
         self.nodes.append(())
         children = None
         if len(order) > LEAF_ROWS:
             half = len(order) // 2
             widest = int(np.argmax(high - low))
             order[:] = order[np.argpartition(own[:, widest], half)]
-            smallest = int(ids[order].min())
             children = (self._split(points, ids, order[:half], start),
                         self._split(points, ids, order[half:], start + half))
-        else:
-            smallest = int(ids[order].min())
         self.nodes[node] = (low, high, smallest, start, start + len(order), children)
         return node
 
@@ -134,13 +131,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
     def search(queries: DataFrame) -> DataFrame:
         # Both sides come from one table; new columns keep them apart.
-        return queries.toDF(*queries.columns).groupBy(key).cogroup(stored.groupBy(key)).applyInArrow(
+        own = queries.toDF(*queries.columns)
+        return own.groupBy(key).cogroup(stored.groupBy(key)).applyInArrow(
             _search(k), "query_id long, vec_id long, score long")
 
     stored = rows.select("id", "vector", "dims", place(shards).alias("shard"),
                          everywhere(blocks).alias("block"))
     queries = rows.filter("is_query").select("id", "vector", "dims", place(blocks).alias("block"))
-    first = search(queries.select("*", place(shards).alias("shard"), F.lit(_LOWEST).alias("at_least")))
+    first = search(queries.select("*", place(shards).alias("shard"),
+                                  F.lit(_LOWEST).alias("at_least")))
     kth = first.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count("*") >= k, F.min("score")).alias("kth"))
     everyone = queries.join(kth, "id", "left").select(
