@@ -36,7 +36,7 @@ from meteospark.llm.text import BoundedCache, as_bytes, slices
 MAGIC = b"BITTOK01"
 BLOCK_IDS = 1 << 16
 _FOOTER = struct.Struct("<qqq8s")
-CACHED = 500_000
+CACHED = 300_000
 
 
 def id_bits(vocabulary: int) -> int:
