@@ -51,7 +51,7 @@ def default_file(name: str = DEFAULT_FILE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in vocabularies of this kind: printable Latin-1
     characters stand for themselves, the others for U+0100 onwards."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -61,7 +61,7 @@ def _byte_letters() -> dict[str, int]:
 
 def token_bytes(definition: str) -> list[bytes]:
     """The bytes of every token id in the text of a tokenizer's JSON file; b"" where none is."""
-    spec, letters = json.loads(definition), _byte_letters()
+    spec, letters = json.loads(definition), byte_letters()
     known = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
     known |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
     return [known.get(i, b"") for i in range(max(known) + 1)]

@@ -19,7 +19,9 @@ result names is read.
 from __future__ import annotations
 
 import os
+import string
 import struct
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,12 +33,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from meteospark.llm.bpe import byte_letters
 from meteospark.llm.text import BoundedCache, as_bytes, slices
 
 MAGIC = b"BITTOK01"
 BLOCK_IDS = 1 << 16
 _FOOTER = struct.Struct("<qqq8s")
-CACHED = 300_000
+CACHED = 600_000
 
 
 def id_bits(vocabulary: int) -> int:
@@ -131,21 +134,42 @@ class Reader:
             yield int(doc), int(start), held[start - at:stop - at]
 
 
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> BoundedCache:
-    """Ids of words, as 32-bit integers in bytes.
-
-    The tokenizer drops white space and cuts there, so words are encoded alone.
-    """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class WordEncoder:
+    """Encodes texts word by word with a tokenizer that lower-cases, drops white space, and cuts
+    there and between letters and punctuation."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters = {b: c for c, b in byte_letters().items()}
+        self.words = BoundedCache(self._word, CACHED)
+
+    def encode(self, text: bytes) -> bytes:
+        """Ids of a UTF-8 text, as little-endian 32-bit integers."""
+        # Special tokens stand between <| and |>, and are only known as they are written.
+        words = (text if b"<|" in text else text.lower()).split()
+        return b"".join(map(self.words.__getitem__, words))
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isalpha():
+            if text == text.lower() and unicodedata.is_normalized("NFC", text):
+                # Nothing to normalise or cut: the merges alone give the ids.
+                piece = text if text.isascii() else word.decode("latin-1").translate(self.letters)
+                return np.array([t.id for t in self.model.tokenize(piece)], "<u4").tobytes()
+        else:
+            core = word.rstrip(string.punctuation.encode())
+            # In lower case, as that may end in a mark, which belongs to the punctuation.
+            if core and len(core) < len(word) and core.decode().lower().isalpha():
+                return self.words[core] + self.words[word[len(core):]]
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(word: bytes) -> bytes:
-        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids,
-                        "<u4").tobytes()
 
-    return BoundedCache(encode, CACHED)
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -154,12 +178,12 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Encode the documents and write them to token files under ``folder``, which all workers share.
+    """Encode documents and write them to token files under ``folder``, which all workers share.
 
     Files follow each other in ascending doc_id, and so do the documents in
     each. ``end_id`` closes every document. A NULL text is only the end. Rows
-    that repeat a doc_id are all written. The tokenizer must separate words at
-    white space and drop it.
+    that repeat a doc_id are all written. The tokenizer must be of the kind that
+    ``WordEncoder`` names.
 
     The result names the files once it is computed: path, first_doc, n_docs
     and n_ids. It must be stored or checkpointed before it is used twice, as
@@ -171,7 +195,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _encoder(definition)
+        encode = _encoder(definition).encode
         files, root = _open(folder)
         files.create_dir(root, recursive=True)
         name = f"{uuid.uuid4().hex}.tokens"
@@ -181,8 +205,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
                 doc_ids = iter(batch.column("doc_id").to_pylist())
                 for part in slices(batch.column("text")):
                     for text in as_bytes(part):
-                        ids = b"".join(map(words.__getitem__, text.split()))
-                        out.add(next(doc_ids), np.frombuffer(ids + end, "<u4"))
+                        out.add(next(doc_ids), np.frombuffer(encode(text) + end, "<u4"))
             out.close()
         if out.docs:
             yield pa.RecordBatch.from_pylist([{
