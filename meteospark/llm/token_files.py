@@ -241,7 +241,8 @@ def read_documents(spark: SparkSession, files: DataFrame) -> DataFrame:
                             docs, starts, ids, held = [], [], [], 0
                     yield _rows(docs, starts, ids)
 
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, ids array<int>")
+    # A given number of partitions stays, however few rows there are.
+    return placed.repartition(files.count() or 1, "path").mapInArrow(read, "doc_id long, start long, ids array<int>")
 
 
 def _rows(docs: list[int], starts: list[int], ids: list[np.ndarray]) -> pa.RecordBatch:
