@@ -167,10 +167,10 @@ def gap_runs(hourly: DataFrame, requests: DataFrame) -> DataFrame:
 def late_landed(hourly: DataFrame) -> DataFrame:
     """Rows landed more than a day after their request's first landed row."""
     first = hourly.groupBy("request_id").agg(F.min("landed_at").alias("_first"))
-    delay = F.unix_seconds("landed_at") - F.unix_seconds("_first")
+    delay = F.unix_micros("landed_at") - F.unix_micros("_first")
     return (hourly.join(first, "request_id")
-            .withColumn("delay_seconds", delay)
-            .filter(F.col("delay_seconds") > 86400)
+            .filter(delay > 86_400_000_000)
+            .withColumn("delay_seconds", F.floor(delay / 1_000_000))
             .select("request_id", "station_id", "time", "landed_at", "delay_seconds"))
 
 

@@ -5,7 +5,7 @@ Plan (one shuffle of the hourly table):
 * daily sun rows are tagged with their day under the chosen basis (UTC or the
   request's local clock), checked for repeated days, trimmed to the request's
   period and given the UTC days their span overlaps;
-* hourly rows join those day rows on ``(request_id, station_id, utc_day)``,
+* hourly rows join those day rows on ``(request_id, utc_day)``,
   keep the row whose day really contains them, convert to metric and flag
   daylight;
 * one aggregate per ``(request_id, station_id, date)`` computes all whole-day
@@ -52,7 +52,7 @@ def sun_days(daily: DataFrame, valid: DataFrame, day_basis: str = "utc") -> Data
     days = (
         daily.join(req, "request_id")
         .withColumn("date", basis_date("time", "utc_offset_seconds", day_basis))
-        .groupBy(*SERIES_KEYS, "date")
+        .groupBy("request_id", "date")
         .agg(
             F.count("*").alias("n_daily"),
             F.max("sunrise").alias("sunrise"),
@@ -90,7 +90,7 @@ def hours_with_days(hourly: DataFrame, days: DataFrame, day_basis: str = "utc")
     keyed_days = days.withColumn("utc_day", F.explode(_day_span_keys(day_basis)))
     used = ["time"] + [m.source for m in MEASURES]
     h = hourly.select(*SERIES_KEYS, *used).withColumn("utc_day", times.epoch_day("time"))
-    joined = h.join(keyed_days, SERIES_KEYS + ["utc_day"])
+    joined = h.join(keyed_days, ["request_id", "utc_day"])
     if day_basis == "local":
         joined = joined.filter(
             basis_date("time", "utc_offset_seconds", day_basis) == F.col("date"))
@@ -135,14 +135,17 @@ def request_day_summary(hourly: DataFrame, daily: DataFrame, valid: DataFrame,
                         day_basis: str = "utc", only_days: DataFrame | None = None) -> DataFrame:
     """Summary rows per request and day, with the request's ``submitted_at`` kept for merging.
 
-    ``only_days`` (station_id, date) restricts the work to those station-days:
-    the day rows are cut first, so the hourly join touches nothing else.
+    ``only_days`` (station_id, date) restricts the work to those station-days.
+    A day row belongs to a request and not to a station, so the days are cut by
+    date before the hourly join and by station after it.
     """
     days = sun_days(daily, valid, day_basis)
-    if only_days is not None:
-        days = days.join(only_days.select("station_id", "date").distinct(),
-                         ["station_id", "date"], "left_semi")
-    return summarize_days(hours_with_days(hourly, days, day_basis))
+    if only_days is None:
+        return summarize_days(hours_with_days(hourly, days, day_basis))
+    days = days.join(only_days.select("date").distinct(), "date", "left_semi")
+    hours = hours_with_days(hourly, days, day_basis)
+    return summarize_days(hours.join(only_days.select("station_id", "date").distinct(),
+                                     ["station_id", "date"], "left_semi"))
 
 
 def daily_summary(hourly: DataFrame, daily: DataFrame, valid: DataFrame,

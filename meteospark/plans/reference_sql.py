@@ -97,7 +97,7 @@ d AS (
   SELECT s.*, {_day(f's.time + {offset}')} AS date, v.ps, v.pe, v.submitted_at
   FROM daily_sun s JOIN valid v USING (request_id)
 ),
-bad AS (SELECT DISTINCT request_id FROM d GROUP BY request_id, station_id, date HAVING count(*) > 1),
+bad AS (SELECT DISTINCT request_id FROM d GROUP BY request_id, date HAVING count(*) > 1),
 d_ok AS (SELECT * FROM d WHERE request_id NOT IN (SELECT request_id FROM bad)
          AND date BETWEEN ps AND pe),
 h AS (
@@ -108,7 +108,7 @@ h AS (
 merged AS (
   SELECT h.*, d_ok.sunrise, d_ok.sunset, d_ok.daylight_duration, d_ok.submitted_at,
          coalesce(h.time BETWEEN d_ok.sunrise AND d_ok.sunset, false) AS is_daylight
-  FROM h JOIN d_ok USING (request_id, station_id, date)
+  FROM h JOIN d_ok USING (request_id, date)
 ),
 whole_day AS (
   SELECT request_id, station_id, date,
@@ -134,7 +134,7 @@ summary AS (
   FROM whole_day w
   LEFT JOIN daylight dl USING (request_id, station_id, date)
   JOIN last_values l USING (request_id, station_id, date)
-  JOIN d_ok USING (request_id, station_id, date)
+  JOIN d_ok USING (request_id, date)
 )
 SELECT request_id, station_id, date, {cols}, submitted_at FROM summary
 """
@@ -232,9 +232,9 @@ PAYLOAD_HOURLY_ROWS_SQL = _hourly_rows_sql()
 LATE_LANDED_HOURS_SQL = """
 WITH f AS (SELECT request_id, min(landed_at) AS first_at FROM hourly_readings GROUP BY ALL)
 SELECT h.request_id, h.station_id, h.time, h.landed_at,
-       CAST(epoch(h.landed_at) - epoch(f.first_at) AS BIGINT) AS delay_seconds
+       (epoch_us(h.landed_at) - epoch_us(f.first_at)) // 1000000 AS delay_seconds
 FROM hourly_readings h JOIN f USING (request_id)
-WHERE epoch(h.landed_at) - epoch(f.first_at) > 86400
+WHERE epoch_us(h.landed_at) - epoch_us(f.first_at) > 86400000000
 """
 
 

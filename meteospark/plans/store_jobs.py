@@ -219,16 +219,15 @@ def backfill_period_job(spark: SparkSession, data_dir: str,
     root = store_root or fresh_folder(spark, "weather_store")
     store = store_from_table(spark, data_dir, root)
     t = Tables(spark, data_dir)
-    # A UTC day's hours and sun rows lie within two days of it: bound the scans by time so
-    # Parquet skips row groups outside the range.
+    # A UTC day's hours lie within two days of it: bound the scan by time so Parquet skips row
+    # groups outside the range. The far smaller daily rows are all read, because a repeated date
+    # anywhere in a request rejects the whole request.
     lo = (from_date - dt.date(1970, 1, 1)).days * 86400 - 2 * 86400
     hi = (to_date - dt.date(1970, 1, 1)).days * 86400 + 3 * 86400
     hourly = t.hourly_readings.filter(F.col("time").between(lo, hi))
-    daily = t.daily_sun.filter(F.col("time").between(lo, hi))
     if stations:
         hourly = hourly.filter(F.col("station_id").isin(stations))
-        daily = daily.filter(F.col("station_id").isin(stations))
-    summary = sm.station_daily_summary(hourly, daily, rq.valid_requests(t.requests))
+    summary = sm.station_daily_summary(hourly, t.daily_sun, rq.valid_requests(t.requests))
     batch = export_rows(summary.filter(F.col("date").between(F.lit(from_date), F.lit(to_date))))
     staged = stage(spark, batch, f"{root}_runs/{uuid.uuid4().hex[:12]}")
     store.upsert(st.summary_to_store_rows(staged))

@@ -29,10 +29,6 @@ DAILY_BLOCK = T.StructType([
 ])
 # The members of a response body the jobs read; other members are ignored.
 BODY_SCHEMA = T.StructType([
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("utc_offset_seconds", T.IntegerType()),
-    T.StructField("timezone", T.StringType()),
     T.StructField("hourly", HOURLY_BLOCK),
     T.StructField("daily", DAILY_BLOCK),
     T.StructField(CORRUPT, T.StringType()),
@@ -71,11 +67,16 @@ def _length_range(block: str, names: list[str]) -> tuple[Column, Column]:
     return F.least(*lengths), F.greatest(*lengths)
 
 
+def _one_value() -> Column:
+    """Whether the body is one complete JSON value: from_json ignores what follows the first."""
+    inside = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    return F.coalesce(inside == 1, F.lit(False))
+
+
 def classify(decoded: DataFrame) -> DataFrame:
     """Add ``status`` (first defect or 'ok'), ``n_hours`` and ``n_days`` to decoded payloads."""
-    # from_json stops at the end of the first object, so text after it is checked apart.
     bad_json = (F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull()
-                | ~F.regexp_like(F.col("body"), F.lit(r"\}\s*$")))
+                | ~_one_value())
     h_min, h_max = _length_range("hourly", HOURLY_ARRAYS)
     d_min, d_max = _length_range("daily", DAILY_ARRAYS)
     d_time = F.col("doc.daily.time")
@@ -108,7 +109,7 @@ def variable_inventory(payloads: DataFrame) -> DataFrame:
     """Which hourly arrays each decodable body lacks, and its array length range."""
     d = decode(payloads).filter(
         F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-        & F.regexp_like(F.col("body"), F.lit(r"\}\s*$")) & F.col("doc.hourly").isNotNull())
+        & _one_value() & F.col("doc.hourly").isNotNull())
     names = sorted(HOURLY_ARRAYS)
     missing = F.filter(
         F.array(*[F.when(F.col(f"doc.hourly.{n}").isNull(), F.lit(n)) for n in names]),
@@ -119,7 +120,7 @@ def variable_inventory(payloads: DataFrame) -> DataFrame:
 
 
 def usable_payloads(payloads: DataFrame) -> DataFrame:
-    """Decoded bodies with status 'ok', one per distinct (request_id, body).
+    """Decoded bodies with status 'ok', one per distinct (request_id, body): its latest landing.
 
     Bodies are compared by their SHA-256, a fixed-width key. The status filter
     sits above the de-duplication on purpose: pushed down next to the decode,
@@ -128,8 +129,10 @@ def usable_payloads(payloads: DataFrame) -> DataFrame:
     """
     landed = payloads.filter(F.col("http_status") == 200).withColumn("body_sha",
                                                                      F.sha2("body", 256))
-    return (classify(decode(landed)).dropDuplicates(["request_id", "body_sha"])
-            .filter(F.col("status") == "ok"))
+    latest = F.row_number().over(
+        Window.partitionBy("request_id", "body_sha").orderBy(F.col("fetched_at").desc()))
+    return (classify(decode(landed)).withColumn("_landing", latest)
+            .filter((F.col("_landing") == 1) & (F.col("status") == "ok")).drop("_landing"))
 
 
 def latest_usable_payload(payloads: DataFrame) -> DataFrame:

@@ -58,8 +58,8 @@ def readings_to_store(spark: SparkSession, hourly_landing: str, daily_landing: s
         hi = (bounds["hi"] - dt.date(1970, 1, 1)).days * 86400 + 3 * 86400
         hourly = spark.read.schema(HOURLY_READINGS_SCHEMA).parquet(hourly_landing) \
             .filter(F.col("time").between(lo, hi))
-        daily = spark.read.schema(DAILY_SUN_SCHEMA).parquet(daily_landing) \
-            .filter(F.col("time").between(lo, hi))
+        # All daily rows: a repeated date anywhere in a request rejects the whole request.
+        daily = spark.read.schema(DAILY_SUN_SCHEMA).parquet(daily_landing)
         summary = sm.station_daily_summary(hourly, daily, valid, only_days=days)
         rows = st.summary_to_store_rows(summary.select("station_id", "date",
                                                        *sm.SUMMARY_VALUE_COLUMNS))
@@ -133,13 +133,15 @@ def payload_ingest(spark: SparkSession, payload_landing: str, out_root: str, che
     """Decode bodies as they land: hourly rows of usable bodies are appended to
     ``{out_root}/readings``, defective bodies to ``{out_root}/quarantine`` with status.
 
-    A body landed again for the same request is dropped by streaming state.
+    A body landed again for the same request is dropped by streaming state;
+    landings with and without status 200 count apart, so a failure hides no answer.
     Each micro-batch writes its own ``batch_id=`` folder with overwrite, so a
     replay after a restart neither loses nor repeats rows.
     """
     landed = (_stream(spark, payload_landing, PAYLOADS_SCHEMA, files_per_batch)
               .withColumn("body_sha", F.sha2("body", 256))
-              .dropDuplicates(["request_id", "body_sha"]))
+              .withColumn("answered", F.col("http_status") == 200)
+              .dropDuplicates(["request_id", "body_sha", "answered"]))
     classified = pl.classify(pl.decode(landed))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
