@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from meteospark.llm.text import BoundedCache, as_bytes, slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-CACHED = 200_000
+CACHED = 120_000
 
 # The split pattern of the byte-level pre-tokenizer.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
