@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of each document, and the text as it comes back from them."""
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode("text").alias("ids"))
-    return encoded.withColumns({"n_tokens": F.size("ids"), "text": bpe.decode("ids")})
+    encoded = docs.select("doc_id", "lang", "source", bpe.round_trip("text").alias("tokens"))
+    return encoded.select("doc_id", "lang", "source", "tokens.*").withColumn(
+        "n_tokens", F.size("ids"))
 
 
 STAGES = [

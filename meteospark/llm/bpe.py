@@ -209,6 +209,22 @@ def _read(path: str | None) -> str:
         return f.read()
 
 
+def _encoded(texts: pa.Array, tokenizer: ByteBPE) -> pa.ListArray:
+    found = [tokenizer.encode(t) for t in as_bytes(texts)]
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.array(np.frombuffer(b"".join(found), "<i4")))
+
+
+def _decoded(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    offsets = np.asarray(ids.offsets)
+    taken = tokens.take(ids.values.slice(offsets[0], offsets[-1] - offsets[0]))
+    ends = np.frombuffer(taken.buffers()[1], np.int64)[offsets - offsets[0]]
+    raw = taken.buffers()[2].to_pybytes() if taken.buffers()[2] else b""
+    return pa.array([raw[a:b].decode(errors="replace") for a, b in zip(ends, ends[1:])],
+                    pa.string())
+
+
 def encode(text: str | Column, tokenizer_file: str | None = None) -> Column:
     """Token ids of a text as array<int>. NULL and empty texts have no ids.
 
@@ -218,15 +234,9 @@ def encode(text: str | Column, tokenizer_file: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = _tokenizer(definition).encode
         for batch in batches:
-            done = []
             for texts in slices(batch):
-                found = [encode_text(t) for t in as_bytes(texts)]
-                ends = np.cumsum([0, *map(len, found)]) // 4
-                done.append(pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4"))))
-            yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+                yield _encoded(texts, _tokenizer(definition))
 
     return ids(text)
 
@@ -240,14 +250,25 @@ def decode(ids: str | Column, tokenizer_file: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _token_bytes(definition)
         for batch in batches:
-            offsets = np.asarray(batch.offsets)
-            taken = tokens.take(batch.values.slice(offsets[0], offsets[-1] - offsets[0]))
-            data = np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1]
-            ends, raw = data[offsets - offsets[0]], taken.buffers()[2]
-            raw = raw.to_pybytes() if raw else b""
-            yield pa.array([raw[a:b].decode(errors="replace") for a, b in zip(ends, ends[1:])],
-                           pa.string())
+            yield _decoded(batch, _token_bytes(definition))
 
     return text(ids)
+
+
+def round_trip(text: str | Column, tokenizer_file: str | None = None) -> Column:
+    """struct<ids, text>: what ``encode`` gives, and what ``decode`` makes of it.
+
+    One worker does both, which takes less memory than one after the other.
+    """
+    definition = _read(tokenizer_file)
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in slices(batch):
+                ids = _encoded(texts, _tokenizer(definition))
+                yield pa.StructArray.from_arrays(
+                    [ids, _decoded(ids, _token_bytes(definition))], ["ids", "text"])
+
+    return both(text)

@@ -131,7 +131,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     sample = labels.filter("quality is not null").select(
         F.col("doc_id").alias("labelled"), "quality").orderBy(
         F.xxhash64("labelled"), "labelled", "quality").limit(sample_rows)
-    rows = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select(
+    rows = docs.select("doc_id", "text").join(
+        F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select(
         "doc_id", "quality", _statistics("text").alias("statistics")).toPandas()
     rows = rows.sort_values("doc_id")
     found = np.array(rows["statistics"].tolist()).reshape(-1, len(FEATURES))

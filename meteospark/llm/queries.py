@@ -61,12 +61,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str,
                      tokenizer_file: str | None = None) -> DataFrame:
     """Every text as BPE ids and decoded again, as digests."""
-    encoded = _documents(spark, data_dir).select("doc_id", bpe.encode("text", tokenizer_file)
-                                                 .alias("ids"))
-    return encoded.select(
+    tokens = _documents(spark, data_dir).select(
+        "doc_id", bpe.round_trip("text", tokenizer_file).alias("tokens"))
+    return tokens.select("doc_id", "tokens.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer_file), 256).alias("decoded_sha256"))
+        F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
