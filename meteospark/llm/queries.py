@@ -7,6 +7,7 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteospark.llm import (
     bpe, exact_dedup, language, mixing, near_dedup, quality, scoring, token_files, vector_search,
@@ -91,7 +92,7 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         "bits_per_byte")
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def _ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(x.values.to_numpy()) for x in ids], pa.int64())
 
