@@ -98,7 +98,7 @@ def quarantined_requests(requests: DataFrame) -> DataFrame:
         "hourly_list", "daily_list", "is_valid")
 
 
-def _decimal_text(c: Column) -> Column:
+def decimal_text(c: Column) -> Column:
     """A double as plain decimal text (no exponent)."""
     text = c.cast("string")
     plain = F.regexp_replace(
@@ -119,8 +119,8 @@ def build_request_params(requests: DataFrame) -> DataFrame:
     hourly = F.array_join("hourly_list", ",")
     daily = F.array_join("daily_list", ",")
     params = F.create_map(
-        F.lit("latitude"), _decimal_text(F.col("latitude")),
-        F.lit("longitude"), _decimal_text(F.col("longitude")),
+        F.lit("latitude"), decimal_text(F.col("latitude")),
+        F.lit("longitude"), decimal_text(F.col("longitude")),
         F.lit("daily"), daily,
         F.lit("hourly"), hourly,
         F.lit("timezone"), F.col("timezone"),
@@ -176,3 +176,25 @@ def orphan_requests(requests: DataFrame, stations: DataFrame) -> DataFrame:
     """Requests whose station is not in the catalog, valid or not."""
     return requests.join(stations.select("station_id"), "station_id", "left_anti").select(
         "request_id", "station_id", "latitude", "longitude")
+
+
+def requests_to_refetch(requests: DataFrame, attempts: DataFrame, hourly: DataFrame,
+                        daily: DataFrame) -> DataFrame:
+    """Valid requests for which nothing usable has landed, with their attempts so far.
+
+    A request is served by one usable body, or by hourly and daily rows both.
+    ``attempts`` holds ``n_attempts``, ``n_ok`` and ``last_status`` per request.
+    """
+    def landed(rows: DataFrame, flag: str) -> DataFrame:
+        return rows.select("request_id").distinct().withColumn(flag, F.lit(True))
+
+    return (
+        valid_requests(requests).select("request_id", "station_id")
+        .join(attempts, "request_id", "left")
+        .filter(F.coalesce("n_ok", F.lit(0)) == 0)
+        .join(landed(hourly, "has_hours"), "request_id", "left")
+        .join(landed(daily, "has_days"), "request_id", "left")
+        .filter(F.col("has_hours").isNull() | F.col("has_days").isNull())
+        .select("request_id", "station_id", F.coalesce("n_attempts", F.lit(0)).alias("n_attempts"),
+                "last_status")
+    )

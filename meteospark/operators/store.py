@@ -86,6 +86,26 @@ def upsert_preview(store: DataFrame, batches: DataFrame) -> DataFrame:
         F.when(present, n_changed).otherwise(F.lit(0)).cast("int").alias("n_changed"))
 
 
+def version_history(store: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every version of each station-day while the accepted batches are applied in order.
+
+    A row that equals the version before it (NULL equals NULL, NaN equals NaN)
+    starts none. ``from_batch_id`` is NULL for a stored row and ``to_batch_id``
+    for the version still in force.
+    """
+    columns = [*STORE_KEYS, *SUMMARY_VALUE_COLUMNS]
+    rows = store.select(F.lit(None).cast("long").alias("from_batch_id"), *columns).unionByName(
+        accepted_batch_rows(batches).select(F.col("batch_id").alias("from_batch_id"), *columns))
+    order = Window.partitionBy(*STORE_KEYS).orderBy(F.col("from_batch_id").asc_nulls_first())
+    values = F.struct(*SUMMARY_VALUE_COLUMNS)
+    return (
+        rows.withColumn("_same", values.eqNullSafe(F.lag(values).over(order)))
+        .filter(~F.col("_same"))
+        .select(*STORE_KEYS, F.row_number().over(order).alias("version"), "from_batch_id",
+                F.lead("from_batch_id").over(order).alias("to_batch_id"), *SUMMARY_VALUE_COLUMNS)
+    )
+
+
 def reconcile(store: DataFrame, recomputed: DataFrame, rel: float = 1e-9) -> DataFrame:
     """Keys only in the store, only recomputed, or present in both with differing columns."""
     s = store.select(*STORE_KEYS, F.lit(True).alias("_s"),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions import times
 from meteospark.functions.units import metric_columns
+from meteospark.operators import requests as rq
 from meteospark.schemas import (
     LAST_VALUE_COLUMNS, MEASURES, SUMMARY_VALUE_COLUMNS, aggregate_name,
 )
@@ -174,3 +175,33 @@ def station_daily_summary(hourly: DataFrame, daily: DataFrame, valid: DataFrame,
                           day_basis: str = "utc", only_days: DataFrame | None = None) -> DataFrame:
     """One summary row per station and day; overlapping requests resolved to the latest."""
     return latest_request_wins(request_day_summary(hourly, daily, valid, day_basis, only_days))
+
+
+def skipped_days(requests: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """What a daily summary leaves out, with the reason: (request_id, station_id, date, reason).
+
+    An invalid request is one row without a date. A valid one has a row for each
+    UTC date of its period that has hourly or daily rows but no summary:
+    ``repeated_day`` if any date of the request, also outside its period, has
+    two daily rows, else ``no_daily_row`` or ``no_hourly_row``.
+    """
+    checked = rq.validate_requests(requests)
+    invalid = checked.filter(~F.col("is_valid")).select(
+        "request_id", "station_id", F.lit(None).cast("date").alias("date"), "reason")
+    present = hourly.select("request_id", "time", F.lit(0).alias("daily")).unionByName(
+        daily.select("request_id", "time", F.lit(1).alias("daily")))
+    days = present.groupBy("request_id", times.utc_date("time").alias("date")).agg(
+        F.sum("daily").alias("n_daily"), F.count_if(F.col("daily") == 0).alias("n_hourly"))
+    most = F.max("n_daily").over(Window.partitionBy("request_id"))
+    reason = (F.when(F.col("most_daily") > 1, F.lit("repeated_day"))
+              .when(F.col("n_daily") == 0, F.lit("no_daily_row"))
+              .when(F.col("n_hourly") == 0, F.lit("no_hourly_row")))
+    skipped = (
+        days.withColumn("most_daily", most)
+        .join(checked.filter("is_valid").select("request_id", "station_id", "period_start",
+                                                "period_end"), "request_id")
+        .filter(F.col("date").between(F.col("period_start"), F.col("period_end")))
+        .select("request_id", "station_id", "date", reason.alias("reason"))
+        .filter(F.col("reason").isNotNull())
+    )
+    return invalid.unionByName(skipped)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meteospark.operators import requests as rq
 from meteospark.operators import summary as sm
 from meteospark.schemas import SUMMARY_VALUE_COLUMNS
+from meteospark.session import fresh_folder, store_once
+from meteospark.sources import fetch
 from meteospark.sources import payloads as pl
 from meteospark.sources.tables import Tables
 
@@ -36,18 +38,38 @@ def payload_variable_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.variable_inventory(Tables(spark, data_dir).payloads)
 
 
-def payload_request_summary(requests: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Summary rows per request and UTC day from each valid request's latest usable body.
+def chosen_payload_summary(requests: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Summary rows per request and UTC day from one decoded body a request.
 
     Keeps ``submitted_at`` so the rows can be merged per station.
     """
-    chosen = pl.latest_usable_payload(payloads)
-    valid = rq.valid_requests(requests)
-    return sm.request_day_summary(pl.hourly_rows(chosen), pl.daily_rows(chosen), valid, "utc")
+    return sm.request_day_summary(pl.hourly_rows(chosen), pl.daily_rows(chosen),
+                                  rq.valid_requests(requests), "utc")
 
 
 def payload_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 39-column daily summary computed straight from decoded bodies."""
     t = Tables(spark, data_dir)
-    return payload_request_summary(t.requests, t.payloads).select(
+    return chosen_payload_summary(t.requests, pl.latest_usable_payload(t.payloads)).select(
         *sm.SERIES_KEYS, "date", *SUMMARY_VALUE_COLUMNS)
+
+
+def requests_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid fetch orders that still wait for a usable answer: the input of the next fetch."""
+    t = Tables(spark, data_dir)
+    return rq.requests_to_refetch(t.requests, pl.payload_attempts(t.payloads), t.hourly_readings,
+                                  t.daily_sun)
+
+
+def fetch_forecast_payloads(spark: SparkSession, data_dir: str,
+                            transport: fetch.Transport | None = None) -> DataFrame:
+    """Land one raw response per valid fetch order and return the landed rows.
+
+    With a ``transport`` the executors call the service; without one the answers
+    come from the ``recorded_responses`` table.
+    """
+    t = Tables(spark, data_dir)
+    params = rq.build_request_params(t.requests)
+    answers = (fetch.fetch_payloads(params, transport) if transport
+               else fetch.replay_payloads(params, t.recorded_responses))
+    return store_once(spark, answers, fresh_folder(spark, "fetched_payloads"))

@@ -1,30 +1,31 @@
 """Whole jobs that export summaries and upsert the daily store, and store maintenance.
 
-A job stages its batch once as Parquet in its run folder (under the shared
-checkpoint folder), then feeds every sink from that staged copy: the sinks
-see identical rows, a lost executor only recomputes the staging, and a
-restarted run reuses a committed staging instead of recomputing it.
+A job stores its batch once as Parquet in the run's own new folder (under the
+shared checkpoint folder) and feeds every sink from that copy: the sinks see
+identical rows, and a lost executor only recomputes what it had not written. A
+stopped run leaves the store as it was; a new run takes a new folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteospark.functions import times
 from meteospark.operators import requests as rq
 from meteospark.operators import store as st
 from meteospark.operators import summary as sm
-from meteospark.plans.payloads import payload_request_summary
-from meteospark.schemas import STORE_SCHEMA, SUMMARY_VALUE_COLUMNS, summary_fields
-from meteospark.session import fresh_folder
+from meteospark.plans.payloads import chosen_payload_summary, fetch_forecast_payloads
+from meteospark.schemas import SUMMARY_VALUE_COLUMNS, summary_fields
+from meteospark.session import fresh_folder, store_once
 from meteospark.sources import csv as csv_sink
-from meteospark.sources.store import SnapshotStore
+from meteospark.sources import payloads as pl
+from meteospark.sources.fetch import Transport
+from meteospark.sources.store import MonthlyStore
 from meteospark.sources.tables import Tables
-from pyspark.sql import types as T
 
 SINKS = ("csv", "store")
 
@@ -33,32 +34,19 @@ EXPORT_SCHEMA = T.StructType([T.StructField("station_id", T.LongType())]
                              + summary_fields(T.StringType()))
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to ``path`` (unless a committed copy is there) and read it back."""
-    if not _committed(spark, path):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def export_rows(station_summary: DataFrame) -> DataFrame:
     """Per-station summary without ``request_id``, as exported to CSV."""
     return station_summary.select("station_id", "date", *SUMMARY_VALUE_COLUMNS)
 
 
-def store_from_table(spark: SparkSession, data_dir: str, root: str) -> SnapshotStore:
+def store_from_table(spark: SparkSession, data_dir: str, root: str) -> MonthlyStore:
     """A store under ``root``, created from the landed ``weather_store`` table if absent."""
-    store = SnapshotStore(spark, root)
+    store = MonthlyStore(spark, root)
     store.create_if_absent(Tables(spark, data_dir).weather_store)
     return store
 
 
-def run_sinks(spark: SparkSession, batch: DataFrame, run_dir: str, store: SnapshotStore | None,
+def run_sinks(spark: SparkSession, batch: DataFrame, run_dir: str, store: MonthlyStore | None,
               sinks: tuple[str, ...] = SINKS) -> None:
     """Write the staged batch to the chosen sinks: CSV first, then the store.
 
@@ -67,7 +55,7 @@ def run_sinks(spark: SparkSession, batch: DataFrame, run_dir: str, store: Snapsh
     unknown = set(sinks) - set(SINKS)
     if unknown:
         raise ValueError(f"unknown sinks {sorted(unknown)}; choose from {SINKS}")
-    staged = stage(spark, batch, f"{run_dir}/batch")
+    staged = store_once(spark, batch, f"{run_dir}/batch")
     if "csv" in sinks:
         csv_sink.write_csv(staged, f"{run_dir}/csv", ["station_id", "date"])
     if "store" in sinks:
@@ -77,46 +65,63 @@ def run_sinks(spark: SparkSession, batch: DataFrame, run_dir: str, store: Snapsh
         store.upsert(st.summary_to_store_rows(staged))
 
 
-def _quarantine_requests(spark: SparkSession, requests: DataFrame, run_dir: str) -> None:
-    stage(spark, rq.quarantined_requests(requests), f"{run_dir}/quarantine/requests")
-
-
 def readings_daily_job(spark: SparkSession, data_dir: str, store_root: str | None = None,
                        run_dir: str | None = None,
                        sinks: tuple[str, ...] = SINKS) -> DataFrame:
     """Landed readings to the store: validate, summarise per station-day, export, upsert.
 
-    Returns the store after the run.
+    Lands what the summary skips in ``quarantine/days``. Returns the store after the run.
     """
     run_dir = run_dir or fresh_folder(spark, "readings_daily_job")
     store = store_from_table(spark, data_dir, store_root or f"{run_dir}/store")
     t = Tables(spark, data_dir)
-    _quarantine_requests(spark, t.requests, run_dir)
+    store_once(spark, sm.skipped_days(t.requests, t.hourly_readings, t.daily_sun),
+               f"{run_dir}/quarantine/days")
     batch = export_rows(sm.station_daily_summary(
         t.hourly_readings, t.daily_sun, rq.valid_requests(t.requests)))
     run_sinks(spark, batch, run_dir, store, sinks)
     return store.read()
 
 
+def _payloads_to_store(spark: SparkSession, data_dir: str, payloads: DataFrame, run_dir: str,
+                       store_root: str | None, sinks: tuple[str, ...]) -> DataFrame:
+    """Decode ``payloads`` once, set the defective ones and invalid requests aside, fill the sinks."""
+    store = store_from_table(spark, data_dir, store_root or f"{run_dir}/store")
+    requests = Tables(spark, data_dir).requests
+    store_once(spark, rq.quarantined_requests(requests), f"{run_dir}/quarantine/requests")
+    parsed = store_once(spark, pl.parsed_rows(payloads), f"{run_dir}/parsed_payloads")
+    store_once(spark, parsed.filter(F.col("status") != "ok").drop("doc", "body_sha"),
+               f"{run_dir}/quarantine/payloads")
+    batch = export_rows(sm.latest_request_wins(
+        chosen_payload_summary(requests, pl.latest_usable(parsed))))
+    run_sinks(spark, batch, run_dir, store, sinks)
+    return store.read()
+
+
 def payload_daily_job(spark: SparkSession, data_dir: str, store_root: str | None = None,
                       run_dir: str | None = None,
                       sinks: tuple[str, ...] = SINKS) -> DataFrame:
     """Raw response bodies to the store: validate, decode, summarise, export, upsert."""
-    from meteospark.sources import payloads as pl
+    return _payloads_to_store(spark, data_dir, Tables(spark, data_dir).payloads,
+                              run_dir or fresh_folder(spark, "payload_daily_job"), store_root, sinks)
 
-    run_dir = run_dir or fresh_folder(spark, "payload_daily_job")
-    store = store_from_table(spark, data_dir, store_root or f"{run_dir}/store")
+
+def requests_daily_job(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                       run_dir: str | None = None, sinks: tuple[str, ...] = SINKS,
+                       transport: Transport | None = None) -> DataFrame:
+    """Fetch orders to the store: validate, fetch and land, decode, summarise, export, upsert.
+
+    ``transport`` calls the forecast service; without one, recorded responses answer.
+    """
+    return _payloads_to_store(spark, data_dir, fetch_forecast_payloads(spark, data_dir, transport),
+                              run_dir or fresh_folder(spark, "requests_daily_job"), store_root, sinks)
+
+
+def station_daily_summary_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid requests and rejected request-days with their reasons, written as a table."""
     t = Tables(spark, data_dir)
-    _quarantine_requests(spark, t.requests, run_dir)
-    # Stage the statuses first: a status filter next to the decode would make Catalyst
-    # inline the JSON parse into every branch of the status expression.
-    classified = stage(spark, pl.classify(pl.decode(t.payloads)).select(
-        "request_id", "station_id", "fetched_at", "http_status", "status", "body"),
-        f"{run_dir}/classified_payloads")
-    stage(spark, classified.filter(F.col("status") != "ok"), f"{run_dir}/quarantine/payloads")
-    batch = export_rows(sm.latest_request_wins(payload_request_summary(t.requests, t.payloads)))
-    run_sinks(spark, batch, run_dir, store, sinks)
-    return store.read()
+    return store_once(spark, sm.skipped_days(t.requests, t.hourly_readings, t.daily_sun),
+                      fresh_folder(spark, "summary_quarantine"))
 
 
 def write_summary_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -138,20 +143,26 @@ def upsert_summary_batches(spark: SparkSession, data_dir: str,
                            store_root: str | None = None) -> DataFrame:
     """Apply accepted batches in batch order to the store in one commit; return the store.
 
-    Rejected batches are landed with their status in the store's quarantine
+    Rejected batches are landed with their status in the run's quarantine
     folder and change nothing.
     """
-    root = store_root or fresh_folder(spark, "weather_store")
-    store = store_from_table(spark, data_dir, root)
+    run_dir = fresh_folder(spark, "upsert_summary_batches")
+    store = store_from_table(spark, data_dir, store_root or f"{run_dir}/store")
     batches = Tables(spark, data_dir).summary_batches
     rejected = st.batch_status(batches).filter(F.col("status") != "ok")
-    stage(spark, batches.join(rejected.select("batch_id", "status"), "batch_id"),
-          f"{root}_quarantine/{uuid.uuid4().hex[:12]}")
+    store_once(spark, batches.join(rejected.select("batch_id", "status"), "batch_id"),
+               f"{run_dir}/quarantine/batches")
     winners = st.latest_batch_rows(st.accepted_batch_rows(batches))
-    store.upsert(winners)
+    store.upsert(store_once(spark, winners, f"{run_dir}/batch"))
     return store.read()
 
 
+def store_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions that the stored station-days have while the summary batches are applied."""
+    t = Tables(spark, data_dir)
+    return st.version_history(t.weather_store, t.summary_batches)
+
+
 def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of the batch upsert: insert, update or unchanged per batch row."""
     t = Tables(spark, data_dir)
@@ -175,32 +186,49 @@ def store_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_SINCE = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
-def incremental_store_refresh(spark: SparkSession, data_dir: str,
-                              since: dt.datetime = DEFAULT_SINCE,
-                              store_root: str | None = None) -> DataFrame:
-    """Recompute and upsert only the station-days touched by rows landed after ``since``.
+# The note that says up to which landing time (microseconds) a store has taken up its readings.
+LANDED_NOTE = "landed_at_reached"
 
-    The landed_at reached is recorded beside the store as the next run's
-    ``since``.
+
+def refresh_store(spark: SparkSession, store: MonthlyStore, hourly: DataFrame, daily: DataFrame,
+                  valid: DataFrame, since: dt.datetime | None = None) -> None:
+    """Recompute and upsert only the station-days touched by rows landed since the last run.
+
+    The point reached is noted in the same commit as the rows, and the next run
+    starts there; ``since`` overrides it. It is fixed before any row is read, so
+    rows that land meanwhile are left whole to the next run. A first run takes
+    up everything. Without new rows nothing is written.
     """
-    root = store_root or fresh_folder(spark, "weather_store")
-    store = store_from_table(spark, data_dir, root)
+    landed = hourly.select("landed_at").unionByName(daily.select("landed_at"))
+    reached = landed.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+    start = (store.notes().get(LANDED_NOTE) if since is None
+             else round(since.timestamp() * 1_000_000))
+    if reached is None or (start is not None and reached <= start):
+        return
+    upto = F.timestamp_micros(F.lit(reached))
+    hourly, daily = (df.filter(F.col("landed_at") <= upto) for df in (hourly, daily))
+    new = hourly.select("station_id", "time", "landed_at").unionByName(
+        daily.select("station_id", "time", "landed_at"))
+    if start is not None:
+        new = new.filter(F.col("landed_at") > F.timestamp_micros(F.lit(start)))
+    run_dir = fresh_folder(spark, "store_refresh")
+    touched = store_once(spark, new.select("station_id", times.utc_date("time").alias("date"))
+                         .distinct(), f"{run_dir}/touched")
+    # The hours of a UTC day: bounding the scan lets Parquet skip all other row groups.
+    lo, hi = touched.agg(F.min(F.unix_date("date")), F.max(F.unix_date("date"))).first()
+    hourly = hourly.filter(F.col("time").between(lo * 86400, hi * 86400 + 86399))
+    batch = store_once(spark, sm.station_daily_summary(hourly, daily, valid, only_days=touched),
+                       f"{run_dir}/batch")
+    store.upsert(st.summary_to_store_rows(batch), notes={LANDED_NOTE: reached})
+
+
+def incremental_store_refresh(spark: SparkSession, data_dir: str,
+                              since: dt.datetime | None = DEFAULT_SINCE,
+                              store_root: str | None = None) -> DataFrame:
+    """Refresh the station-days touched by rows landed after ``since``; None resumes."""
+    store = store_from_table(spark, data_dir, store_root or fresh_folder(spark, "weather_store"))
     t = Tables(spark, data_dir)
-    since_lit = F.lit(since).cast("timestamp")
-    touched = (
-        t.hourly_readings.filter(F.col("landed_at") > since_lit)
-        .select("station_id", times.utc_date("time").alias("date"))
-        .unionByName(t.daily_sun.filter(F.col("landed_at") > since_lit)
-                     .select("station_id", times.utc_date("time").alias("date")))
-        .distinct()
-    )
-    batch = export_rows(sm.station_daily_summary(
-        t.hourly_readings, t.daily_sun, rq.valid_requests(t.requests), only_days=touched))
-    staged = stage(spark, batch, f"{root}_runs/{uuid.uuid4().hex[:12]}")
-    store.upsert(st.summary_to_store_rows(staged))
-    reached = t.hourly_readings.select("landed_at").unionByName(
-        t.daily_sun.select("landed_at")).agg(F.max("landed_at").alias("landed_at_reached"))
-    reached.write.mode("overwrite").parquet(f"{root}_refresh_state")
+    refresh_store(spark, store, t.hourly_readings, t.daily_sun, rq.valid_requests(t.requests), since)
     return store.read()
 
 
@@ -216,8 +244,8 @@ def backfill_period_job(spark: SparkSession, data_dir: str,
     """Recompute and upsert the store for a date range and station list (empty: all)."""
     if from_date > to_date:
         raise ValueError(f"from_date {from_date} is after to_date {to_date}")
-    root = store_root or fresh_folder(spark, "weather_store")
-    store = store_from_table(spark, data_dir, root)
+    run_dir = fresh_folder(spark, "backfill")
+    store = store_from_table(spark, data_dir, store_root or f"{run_dir}/store")
     t = Tables(spark, data_dir)
     # A UTC day's hours lie within two days of it: bound the scan by time so Parquet skips row
     # groups outside the range. The far smaller daily rows are all read, because a repeated date
@@ -229,6 +257,6 @@ def backfill_period_job(spark: SparkSession, data_dir: str,
         hourly = hourly.filter(F.col("station_id").isin(stations))
     summary = sm.station_daily_summary(hourly, t.daily_sun, rq.valid_requests(t.requests))
     batch = export_rows(summary.filter(F.col("date").between(F.lit(from_date), F.lit(to_date))))
-    staged = stage(spark, batch, f"{root}_runs/{uuid.uuid4().hex[:12]}")
+    staged = store_once(spark, batch, f"{run_dir}/batch")
     store.upsert(st.summary_to_store_rows(staged))
     return store.read()

@@ -198,6 +198,17 @@ SUMMARY_BATCHES_SCHEMA = T.StructType(
     + [T.StructField("exported_at", T.TimestampType())]
 )
 
+# The parameters of one call of the forecast service, in the order they are sent.
+CALL_PARAMETERS = ["latitude", "longitude", "daily", "hourly", "timezone", "start_date", "end_date",
+                   "temperature_unit", "wind_speed_unit", "precipitation_unit", "timeformat"]
+
+RECORDED_RESPONSES_SCHEMA = T.StructType(
+    [T.StructField("recording_id", T.LongType())]
+    + [T.StructField(p, T.DoubleType() if p in ("latitude", "longitude") else T.StringType())
+       for p in CALL_PARAMETERS]
+    + [T.StructField("recorded_at", T.TimestampType()), T.StructField("http_status", T.IntegerType()),
+       T.StructField("body", T.StringType())])
+
 TABLE_SCHEMAS = {
     "stations": STATIONS_SCHEMA,
     "requests": REQUESTS_SCHEMA,
@@ -206,4 +217,5 @@ TABLE_SCHEMAS = {
     "daily_sun": DAILY_SUN_SCHEMA,
     "weather_store": STORE_SCHEMA,
     "summary_batches": SUMMARY_BATCHES_SCHEMA,
+    "recorded_responses": RECORDED_RESPONSES_SCHEMA,
 }

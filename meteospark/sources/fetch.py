@@ -18,8 +18,10 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meteospark.schemas import PAYLOADS_SCHEMA
+from meteospark.operators.requests import decimal_text
+from meteospark.schemas import CALL_PARAMETERS, PAYLOADS_SCHEMA
 
 # The forecast endpoint the parameters are built for.
 FORECAST_URL = "https://api.open-meteo.com/v1/forecast"
@@ -69,3 +71,22 @@ def fetch_payloads(params: DataFrame, transport: Transport, parallelism: int = 8
     return (params.select("request_id", "station_id", "params")
             .repartition(parallelism, "request_id")
             .mapInPandas(run, PAYLOADS_SCHEMA))
+
+
+def replay_payloads(params: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Answer the calls of ``build_request_params`` output from recorded responses.
+
+    A call gets the latest recording made with the same parameters (ties: the
+    greater ``recording_id``); one that was never recorded gets no row. Bodies
+    are joined last, by recording, so only those asked for are shuffled.
+    """
+    call = [decimal_text(F.col(p)).alias(p) if p in ("latitude", "longitude") else F.col(p)
+            for p in CALL_PARAMETERS]
+    latest = recordings.select(*call, "recorded_at", "recording_id").groupBy(*CALL_PARAMETERS).agg(
+        F.max(F.struct("recorded_at", "recording_id"))["recording_id"].alias("recording_id"))
+    asked = params.select("request_id", "station_id",
+                          *[F.col("params")[p].alias(p) for p in CALL_PARAMETERS])
+    return (asked.join(latest, CALL_PARAMETERS).select("request_id", "station_id", "recording_id")
+            .join(recordings.select("recording_id", F.col("recorded_at").alias("fetched_at"),
+                                    "http_status", "body"), "recording_id")
+            .select(*PAYLOADS_SCHEMA.fieldNames()))

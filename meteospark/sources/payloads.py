@@ -135,14 +135,31 @@ def usable_payloads(payloads: DataFrame) -> DataFrame:
             .filter((F.col("_landing") == 1) & (F.col("status") == "ok")).drop("_landing"))
 
 
-def latest_usable_payload(payloads: DataFrame) -> DataFrame:
-    """Per request, the usable body with the latest ``fetched_at``."""
+def latest_usable(parsed: DataFrame) -> DataFrame:
+    """Per request, the usable body with the latest ``fetched_at``, from rows with a status."""
     w = Window.partitionBy("request_id").orderBy(F.col("fetched_at").desc(),
                                                   F.col("body_sha").desc())
-    return (usable_payloads(payloads).withColumn("_rank", F.row_number().over(w))
+    return (parsed.filter(F.col("status") == "ok").withColumn("_rank", F.row_number().over(w))
             .filter("_rank = 1").drop("_rank"))
 
 
+def latest_usable_payload(payloads: DataFrame) -> DataFrame:
+    """``latest_usable`` straight from landed bodies."""
+    return latest_usable(usable_payloads(payloads))
+
+
+def parsed_rows(payloads: DataFrame) -> DataFrame:
+    """Every landing with its status, decoded if usable and with its raw body if not.
+
+    Meant to be stored once, so that summaries and quarantine share one decoding.
+    """
+    ok = F.col("status") == "ok"
+    return classify(decode(payloads)).select(
+        "request_id", "station_id", "fetched_at", "http_status", "status",
+        F.sha2("body", 256).alias("body_sha"), F.when(~ok, F.col("body")).alias("body"),
+        F.when(ok, F.struct("doc.hourly", "doc.daily")).alias("doc"))
+
+
 def _zip_rows(usable: DataFrame, block: str, names: list[str], types: dict) -> DataFrame:
     """One row per position of ``{block}.time``: the block's arrays zipped and inlined.
 

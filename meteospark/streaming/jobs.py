@@ -3,8 +3,6 @@ ingest response bodies as they land."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +13,9 @@ from meteospark.operators import requests as rq
 from meteospark.operators import store as st
 from meteospark.operators import summary as sm
 from meteospark.schemas import DAILY_SUN_SCHEMA, HOURLY_READINGS_SCHEMA, PAYLOADS_SCHEMA
+from meteospark.session import fresh_folder, store_once
 from meteospark.sources import payloads as pl
-from meteospark.sources.store import SnapshotStore
+from meteospark.sources.store import MonthlyStore
 
 
 def _stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int):
@@ -34,39 +33,48 @@ def _run(query_builder, checkpoint: str, available_now: bool):
 
 
 def readings_to_store(spark: SparkSession, hourly_landing: str, daily_landing: str,
-                      requests: DataFrame, store: SnapshotStore, checkpoint: str,
-                      files_per_batch: int = 1, available_now: bool = True):
+                      requests: DataFrame, store: MonthlyStore, checkpoint: str,
+                      initial: DataFrame | None = None, files_per_batch: int = 1,
+                      available_now: bool = True):
     """Keep the daily store current while hourly and daily rows land.
 
-    Each micro-batch names the station-days its rows touch; those days are
-    recomputed from everything landed so far (scans bounded by the batch's
-    time range) and upserted in one commit. Late rows simply touch their day
-    again, so none is dropped.
+    A micro-batch touches the station-days of its hourly rows, and all days of
+    the requests its daily rows belong to: a repeated date rejects a whole
+    request. Those days are recomputed from everything landed so far and
+    replaced in one commit. A day without a summary gets its row of ``initial``
+    (what the store held before the stream) back, or goes. Late rows simply
+    touch their days again, so none is dropped.
     """
     valid = rq.valid_requests(requests)
-    touched = _stream(spark, hourly_landing, HOURLY_READINGS_SCHEMA, files_per_batch).select(
-        "station_id", "time").unionByName(
-        _stream(spark, daily_landing, DAILY_SUN_SCHEMA, files_per_batch).select(
-            "station_id", "time"))
+    landed = [_stream(spark, path, schema, files_per_batch).select(
+        "request_id", "station_id", "time", F.lit(kind).alias("kind"))
+        for path, schema, kind in ((hourly_landing, HOURLY_READINGS_SCHEMA, "hour"),
+                                   (daily_landing, DAILY_SUN_SCHEMA, "day"))]
+    station_day = ["station_id", times.utc_date("time").alias("date")]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = batch.select("station_id", times.utc_date("time").alias("date")).distinct()
-        bounds = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        lo = (bounds["lo"] - dt.date(1970, 1, 1)).days * 86400 - 2 * 86400
-        hi = (bounds["hi"] - dt.date(1970, 1, 1)).days * 86400 + 3 * 86400
-        hourly = spark.read.schema(HOURLY_READINGS_SCHEMA).parquet(hourly_landing) \
-            .filter(F.col("time").between(lo, hi))
+        run_dir = fresh_folder(spark, "readings_to_store")
+        hourly = spark.read.schema(HOURLY_READINGS_SCHEMA).parquet(hourly_landing)
         # All daily rows: a repeated date anywhere in a request rejects the whole request.
         daily = spark.read.schema(DAILY_SUN_SCHEMA).parquet(daily_landing)
-        summary = sm.station_daily_summary(hourly, daily, valid, only_days=days)
-        rows = st.summary_to_store_rows(summary.select("station_id", "date",
-                                                       *sm.SUMMARY_VALUE_COLUMNS))
-        store.create_if_absent()
-        store.upsert(rows)
+        resent = batch.filter("kind = 'day'").select("request_id").distinct()
+        days = store_once(spark, batch.filter("kind = 'hour'").select(*station_day).unionByName(
+            hourly.join(resent, "request_id", "left_semi").select(*station_day)).distinct(),
+            f"{run_dir}/days")
+        lo, hi = days.agg(F.min(F.unix_date("date")), F.max(F.unix_date("date"))).first()
+        if lo is None:
+            return
+        hourly = hourly.filter(F.col("time").between(lo * 86400, hi * 86400 + 86399))
+        rows = store_once(spark, st.summary_to_store_rows(
+            sm.station_daily_summary(hourly, daily, valid, only_days=days)), f"{run_dir}/rows")
+        store.create_if_absent(initial)
+        if initial is not None:
+            bare = days.join(rows, st.STORE_KEYS, "left_anti")
+            rows = rows.unionByName(initial.join(bare, st.STORE_KEYS, "left_semi"))
+        store.upsert(rows, remove=days)
 
-    return _run(touched.writeStream.foreachBatch(apply), checkpoint, available_now)
+    return _run(landed[0].unionByName(landed[1]).writeStream.foreachBatch(apply), checkpoint,
+                available_now)
 
 
 LATEST_SCHEMA = T.StructType([
@@ -78,7 +86,7 @@ LATEST_SCHEMA = T.StructType([
 
 
 def latest_conditions(spark: SparkSession, hourly_landing: str, requests: DataFrame,
-                      view: SnapshotStore, checkpoint: str, files_per_batch: int = 1,
+                      view: MonthlyStore, checkpoint: str, files_per_batch: int = 1,
                       available_now: bool = True):
     """Maintain each station's latest known conditions as readings land.
 
@@ -92,11 +100,15 @@ def latest_conditions(spark: SparkSession, hourly_landing: str, requests: DataFr
         landed = spark.read.schema(HOURLY_READINGS_SCHEMA).parquet(hourly_landing) \
             .join(stations, "station_id", "left_semi")
         view.create_if_absent()
-        view.upsert(rd.latest_conditions(rd.dedupe_hourly(landed, requests)))
+        view.upsert(store_once(spark, rd.latest_conditions(rd.dedupe_hourly(landed, requests)),
+                               fresh_folder(spark, "latest_conditions")))
 
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+# The date of an alert, for a store of alerts by month.
+ALERT_DATE = "date_from_unix_date(cast(floor(time / 86400) as int))"
+
 ALERT_SCHEMA = T.StructType([
     T.StructField("station_id", T.LongType()), T.StructField("time", T.LongType()),
     T.StructField("max_rain_mm", T.DoubleType()),
@@ -104,7 +116,7 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def heavy_rain_alerts(spark: SparkSession, hourly_landing: str, alerts: SnapshotStore,
+def heavy_rain_alerts(spark: SparkSession, hourly_landing: str, alerts: MonthlyStore,
                       checkpoint: str, threshold_inch: float = 0.3, files_per_batch: int = 1,
                       available_now: bool = True):
     """Raise one alert per station-hour with heavy rain as soon as such a row lands.
@@ -123,7 +135,7 @@ def heavy_rain_alerts(spark: SparkSession, hourly_landing: str, alerts: Snapshot
         merged = known.unionByName(fresh).groupBy("station_id", "time").agg(
             F.max("max_rain_mm").alias("max_rain_mm"),
             F.min("first_landed_at").alias("first_landed_at"))
-        alerts.upsert(merged)
+        alerts.upsert(store_once(spark, merged, fresh_folder(spark, "rain_alerts")))
 
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
