@@ -1,4 +1,4 @@
-"""Snapshot store upserts: whole-row replacement, refusal of bad batches, restart safety."""
+"""Store upserts: whole-row replacement, refusal of bad batches, restart safety."""
 
 import datetime as dt
 import tempfile
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteospark.schemas import STORE_SCHEMA
-from meteospark.sources.store import DuplicateKeyError, SnapshotStore
+from meteospark.sources.store import DuplicateKeyError, MonthlyStore
 
 
 def _rows(spark, items):
@@ -31,7 +31,7 @@ D = dt.date
 @pytest.fixture
 def store(spark):
     root = tempfile.mkdtemp(prefix="store-test-")
-    s = SnapshotStore(spark, f"{root}/weather")
+    s = MonthlyStore(spark, f"{root}/weather")
     s.create_if_absent(_rows(spark, [(0, D(2025, 7, 1), 1.0), (0, D(2025, 7, 2), 2.0),
                                      (1, D(2025, 7, 2), 4.0)]))
     return s
@@ -58,17 +58,28 @@ def test_bad_batch_is_refused_and_store_unchanged(spark, store, bad):
     assert _state(store) == before
 
 
-def test_unfinished_snapshot_is_ignored_and_replaced(spark, store):
-    before = _state(store)
-    # A stopped run leaves a snapshot folder without its commit marker.
-    nxt = store.current_version() + 1
-    _rows(spark, [(9, D(2025, 1, 1), 9.0)]).write.parquet(f"{store.root}/v{nxt:06d}/month=x")
-    assert _state(store) == before
+def test_stopped_upsert_changes_nothing(spark, store, monkeypatch):
+    before, version = _state(store), store.current_version()
+    with monkeypatch.context() as m:
+        m.setattr(store, "_put_commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.upsert(_rows(spark, [(2, D(2025, 7, 9), 7.0)]))
+    assert (_state(store), store.current_version()) == (before, version)
     store.upsert(_rows(spark, [(2, D(2025, 7, 9), 7.0)]))
-    assert store.current_version() == nxt
     assert _state(store) == sorted(before + [(2, "2025-07-09", 7.0)])
 
 
+def test_upsert_writes_only_the_touched_months(spark, store):
+    store.upsert(_rows(spark, [(0, D(2025, 8, 1), 8.0)]), notes={"seen": 1})
+    july = store._commit()["months"]["2025-07"]
+    store.upsert(_rows(spark, [(1, D(2025, 8, 2), 9.0)]),
+                 remove=_rows(spark, [(0, D(2025, 8, 1), None), (7, D(2025, 9, 1), None)]))
+    assert store._commit()["months"]["2025-07"] == july
+    assert sorted(store._commit()["months"]) == ["2025-07", "2025-08"]
+    assert _state(store)[-1] == (1, "2025-08-02", 9.0) and len(_state(store)) == 4
+    assert store.notes() == {"seen": 1}
+
+
 def test_create_if_absent_keeps_existing(spark, store):
     before = _state(store)
     store.create_if_absent(_rows(spark, [(5, D(2025, 1, 1), 1.0)]))
