@@ -148,8 +148,15 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text, as little-endian 32-bit integers."""
-        # Special tokens stand between <| and |>, and are only known as they are written.
-        words = (text if b"<|" in text else text.lower()).split()
+        if b"<|" in text:
+            # Special tokens stand between <| and |>, and are only known as they are written.
+            words = text.split()
+        elif text.isascii():
+            words = text.lower().split()
+        else:
+            # The tokenizer composes letters and marks first: H and U+0331 stay two characters,
+            # but h and U+0331 become one.
+            words = [w.lower() if w.isascii() else w for w in text.split()]
         return b"".join(map(self.words.__getitem__, words))
 
     def _word(self, word: bytes) -> bytes:
