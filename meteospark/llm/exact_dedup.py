@@ -36,7 +36,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
     ``keep_id`` is the smallest doc_id of the document's group, and ``kept``
     marks the one row that stays. If a doc_id is repeated with the same text,
-    one of its rows stays. A NULL text equals an empty one. Columns other than
+    one of its rows stays. A row without a doc_id stays only if no other row of
+    its group has one. A NULL text equals an empty one. Columns other than
     doc_id and text are ignored.
     """
     checkpoint_root(docs.sparkSession)
@@ -46,7 +47,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         F.length(normalized("text")).alias("chars"),
         F.pmod(F.spark_partition_id(), F.lit(RUNS)).alias("run")).checkpoint()
     key = ["digest", "chars"]
-    first = F.min(F.struct("doc_id", "row")).alias("first")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first")
     runs = rows.groupBy("run", *key).agg(first, F.count("*").alias("n"))
     merged, left = runs, RUNS
     while left > 1:
@@ -63,10 +64,11 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without repeated texts, all columns unchanged."""
     stays = duplicate_groups(docs).filter("kept").select(
-        F.col("doc_id").alias("id"), F.unhex("text_sha256").alias("digest"))
+        F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"),
                        _digest().alias("digest"))
     # Only a doc_id repeated with one text leaves more than one row here.
     nth = F.row_number().over(Window.partitionBy("id", "digest").orderBy("id"))
-    return (rows.join(stays, ["id", "digest"], "left_semi").withColumn("nth", nth)
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    return (rows.join(stays, same, "left_semi").withColumn("nth", nth)
             .filter("nth = 1").select("doc.*"))
