@@ -88,12 +88,12 @@ def spread(prints: np.ndarray, ids: np.ndarray, max_bits: int) -> list[tuple[int
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (u, v) between ids of distinct fingerprints, from rows of id and print.
+    """Links (u, v) between distinct fingerprints, from rows of print.
 
     Their connected components are those of all pairs within ``max_bits`` bits.
     """
     masks = [m - (1 << 64) if m >> 63 else m for m in block_masks(max_bits)]
-    filed = prints.select("id", "print", F.posexplode(F.array(*[
+    filed = prints.select("print", F.posexplode(F.array(*[
         F.col("print").bitwiseAND(F.lit(m)) for m in masks])).alias("choice", "blocks"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,15 +101,15 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             sizes = np.diff([*starts, len(rows[0])])
             found = []
             for a, n in zip(starts[sizes > 1], sizes[sizes > 1]):
-                found += spread(rows[1, a:a + n].view("u8"), rows[0, a:a + n], max_bits)
+                found += spread(rows[0, a:a + n].view("u8"), rows[0, a:a + n], max_bits)
             u, v = np.array(found, np.int64).reshape(-1, 2).T
             return pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
 
-        rest = np.empty((4, 0), np.int64)
+        rest = np.empty((3, 0), np.int64)
         for batch in batches:
-            new = np.array([batch.column(i).cast(pa.int64()).to_numpy() for i in range(4)])
+            new = np.array([batch.column(i).cast(pa.int64()).to_numpy() for i in range(3)])
             rows = np.concatenate([rest, new], axis=1)
-            changes = (rows[2:, 1:] != rows[2:, :-1]).any(axis=0)
+            changes = (rows[1:, 1:] != rows[1:, :-1]).any(axis=0)
             starts = np.concatenate([[0], np.flatnonzero(changes) + 1])
             # The last file may go on in the next batch.
             rest = rows[:, starts[-1]:]
@@ -121,41 +121,62 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInArrow(link, "u long, v long").distinct())
 
 
-def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
-
-    ``component_id`` is the smallest doc_id that is reachable over fingerprints
-    within ``max_bits`` bits, the document's own included. Texts without words
-    have fingerprint 0, which links like any other. Repeated rows are in one
-    group. Columns other than doc_id and text are ignored.
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, *others: Column) -> DataFrame:
+    """One row per document: doc_id, print, ``others``, the smallest fingerprint of its group
+    (component) and the group's smallest doc_id (component_id).
 
     Equal fingerprints are one node. Documents find their node through runs, so
     that no join key gathers all copies of a text.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select("doc_id", fingerprint("text", shingle_words).alias("print")).withColumn(
-        "run", F.pmod("doc_id", F.lit(RUNS))).checkpoint()
+    # Written once: the runs and the rows that belong to them must not change between reads.
+    rows = docs.select(
+        "doc_id", fingerprint("text", shingle_words).alias("print"), *others,
+        F.pmod(F.monotonically_increasing_id(), F.lit(RUNS)).alias("run")).checkpoint()
     runs = rows.groupBy("run", "print").agg(F.min("doc_id").alias("id"))
     nodes = runs.groupBy("print").agg(F.min("id").alias("id")).checkpoint()
-    groups = connected_components(nodes.select(F.col("id").alias("node")),
-                                  near_links(nodes, max_bits))
-    of_print = nodes.join(groups, F.col("id") == F.col("node")).select("print", "component")
-    of_run = runs.select("run", "print").join(of_print, "print")
-    return rows.join(of_run, ["run", "print"]).select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
-        F.col("component").alias("component_id"))
+    groups = connected_components(nodes.select(F.col("print").alias("node")),
+                                  near_links(nodes.select("print"), max_bits))
+    of_print = nodes.join(groups, F.col("print") == F.col("node")).select("print", "id", "component")
+    smallest = of_print.groupBy("component").agg(F.min("id").alias("component_id"))
+    of_run = (runs.select("run", "print").join(of_print.drop("id"), "print")
+              .join(smallest, "component"))
+    return rows.join(of_run, ["run", "print"]).drop("run")
+
+
+def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                max_bits: int = MAX_BITS) -> DataFrame:
+    """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
+
+    ``component_id`` is the smallest doc_id that is reachable over fingerprints
+    within ``max_bits`` bits, the document's own included; it is NULL if none of
+    these documents has a doc_id. Texts without words have fingerprint 0, which
+    links like any other. Repeated rows are in one group. Columns other than
+    doc_id and text are ignored.
+    """
+    return _grouped(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with the smallest doc_id of their group, all columns unchanged.
 
-    If that doc_id is repeated, one of its rows stays.
+    If that doc_id is repeated within the group, one of its rows stays. A row
+    without a doc_id stays only if no other row of its group has one.
     """
-    stays = near_groups(docs, shingle_words, max_bits).filter("doc_id = component_id").select(
-        F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
-    nth = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    return (rows.join(stays, "id", "left_semi").withColumn("nth", nth)
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")).alias("first")
+    stays = (_grouped(docs, shingle_words, max_bits, _digest().alias("digest"))
+             .groupBy("component").agg(first).select(
+                 F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest")))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"),
+                       _digest().alias("digest"))
+    # Only a doc_id repeated with one text leaves more than one row here.
+    nth = F.row_number().over(Window.partitionBy("id", "digest").orderBy("id"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    return (rows.join(stays, same, "left_semi").withColumn("nth", nth)
             .filter("nth = 1").select("doc.*"))
