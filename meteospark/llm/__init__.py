@@ -10,7 +10,10 @@ Each module holds one operator as functions from DataFrame to DataFrame:
 * ``bpe`` encodes and decodes byte-level BPE token ids;
 * ``exact_dedup`` and ``near_dedup`` find equal and nearly equal texts;
 * ``vector_search`` finds each query's best vectors by inner product;
-* ``token_files`` writes and reads bit-packed token files.
+* ``token_files`` writes and reads bit-packed token files;
+* ``decontamination`` finds passages of benchmark items in documents;
+* ``manifest`` gives a dataset one root digest and each record a proof;
+* ``whitening`` projects vectors on their strongest components.
 
 ``queries`` applies them to a folder of tables.
 """

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteospark.llm import (
-    bpe, exact_dedup, language, mixing, near_dedup, quality, scoring, token_files, vector_search,
+    bpe, decontamination, exact_dedup, language, mixing, near_dedup, quality, scoring, token_files,
+    vector_search, whitening,
 )
 from meteospark.session import fresh_folder
 
@@ -108,3 +109,19 @@ def stored_tokens(spark: SparkSession, data_dir: str,
     read = token_files.read_documents(spark, spark.read.parquet(f"{folder}/files"))
     return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"),
                        _ids_crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every text stand in passages of benchmark items, and of which items."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = decontamination.find_passages(_documents(spark, data_dir), items)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    names = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four strongest components of all of them."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
