@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions import times
-from meteospark.functions.units import metric_columns
+from meteospark.functions.units import metric_columns, nan_to_null
 from meteospark.operators import requests as rq
 from meteospark.schemas import (
     LAST_VALUE_COLUMNS, MEASURES, SUMMARY_VALUE_COLUMNS, aggregate_name,
@@ -58,7 +58,7 @@ def sun_days(daily: DataFrame, valid: DataFrame, day_basis: str = "utc") -> Data
             F.count("*").alias("n_daily"),
             F.max("sunrise").alias("sunrise"),
             F.max("sunset").alias("sunset"),
-            F.max("daylight_duration").alias("daylight_duration"),
+            F.max(nan_to_null(F.col("daylight_duration"))).alias("daylight_duration"),
             F.max("period_start").alias("period_start"),
             F.max("period_end").alias("period_end"),
             F.max("utc_offset_seconds").alias("utc_offset_seconds"),

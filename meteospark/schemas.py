@@ -71,8 +71,8 @@ MEASURES = [
     Measure("rain", "inch", "rain_mm", "total", True),
     Measure("showers", "inch", "showers_mm", "total", True),
     Measure("snowfall", "inch", "snowfall_mm", "total", True),
-    Measure("soil_temperature_0cm", "F", "soil_temperature_0cm_celsius", None, False),
-    Measure("soil_temperature_6cm", "F", "soil_temperature_6cm_celsius", None, False),
+    Measure("soil_temperature_0cm", "F", "soil_temperature_0cm_celsius", None, True),
+    Measure("soil_temperature_6cm", "F", "soil_temperature_6cm_celsius", None, True),
 ]
 
 # Order of the converted columns in the enriched hourly table.

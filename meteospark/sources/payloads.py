@@ -68,9 +68,14 @@ def _length_range(block: str, names: list[str]) -> tuple[Column, Column]:
 
 
 def _one_value() -> Column:
-    """Whether the body is one complete JSON value: from_json ignores what follows the first."""
-    inside = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    return F.coalesce(inside == 1, F.lit(False))
+    """Whether the body is one complete JSON value: from_json ignores what follows the first.
+
+    As the only member of an array the body must count as one, and with another
+    member after it as one of two; a stray ``]`` in it would end the array early.
+    """
+    alone, first = (F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(end)))
+                    for end in ("]", ",0]"))
+    return F.coalesce((alone == 1) & (first == 2), F.lit(False))
 
 
 def classify(decoded: DataFrame) -> DataFrame:
@@ -122,17 +127,20 @@ def variable_inventory(payloads: DataFrame) -> DataFrame:
 def usable_payloads(payloads: DataFrame) -> DataFrame:
     """Decoded bodies with status 'ok', one per distinct (request_id, body): its latest landing.
 
-    Bodies are compared by their SHA-256, a fixed-width key. The status filter
-    sits above the de-duplication on purpose: pushed down next to the decode,
-    Catalyst would inline the JSON parse into every branch of the status
-    expression and parse each body dozens of times.
+    Bodies are compared by their SHA-256. Repeated ones go before anything is
+    decoded, and all of a request stay together, so choosing among them later
+    needs no other shuffle.
     """
-    landed = payloads.filter(F.col("http_status") == 200).withColumn("body_sha",
-                                                                     F.sha2("body", 256))
-    latest = F.row_number().over(
-        Window.partitionBy("request_id", "body_sha").orderBy(F.col("fetched_at").desc()))
-    return (classify(decode(landed)).withColumn("_landing", latest)
-            .filter((F.col("_landing") == 1) & (F.col("status") == "ok")).drop("_landing"))
+    latest = Window.partitionBy("request_id", "body_sha").orderBy(F.col("fetched_at").desc())
+    distinct = (payloads.filter(F.col("http_status") == 200)
+                .withColumn("body_sha", F.sha2("body", 256)).repartition("request_id")
+                .withColumn("_landing", F.row_number().over(latest))
+                .filter("_landing = 1").drop("_landing"))
+    checked = classify(decode(distinct))
+    # The filter must not be pushed below explode: it would parse each body once per test.
+    return (checked.select(*distinct.columns, F.explode(F.array(F.struct(
+        "doc", "status", "n_hours", "n_days"))).alias("_parsed"))
+            .select(*distinct.columns, "_parsed.*").filter(F.col("status") == "ok"))
 
 
 def latest_usable(parsed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteospark.schemas import HOURLY_VARIABLES, PAYLOADS_SCHEMA, USED_HOURLY_VARIABLES
 from meteospark.sources import payloads as pl
@@ -42,6 +43,12 @@ def _payloads(spark, bodies, request_id=None):
     (500, _body()[0], "http_error"),
     (200, _body()[0][:-20], "bad_json"),
     (200, _body()[0] + " trailing", "bad_json"),
+    (200, _body()[0] + "]", "bad_json"),
+    (200, _body()[0] + "] x", "bad_json"),
+    (200, _body()[0] + ",0]", "bad_json"),
+    (200, _body()[0] + ",0] x", "bad_json"),
+    (200, _body()[0] + "[]", "bad_json"),
+    (200, " \n" + _body()[0] + "\n ", "ok"),
     (200, "[1, 2]", "bad_json"),
     (200, _body(hourly=False)[0], "no_hourly"),
     (200, _body(daily=False)[0], "no_daily"),
@@ -74,6 +81,25 @@ def test_round_trip_rows(spark):
         list(zip(d["time"], d["sunrise"], d["sunset"], d["daylight_duration"]))
 
 
+def test_each_body_is_parsed_once_after_repeated_ones_are_gone(spark):
+    usable = pl.usable_payloads(_payloads(spark, [(200, _body()[0])]))
+    plan = usable._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    parses = [i for i, line in enumerate(plan) if "from_json(" in line]
+    assert len(parses) == 1 and plan[parses[0]].count("from_json(") == 1
+    assert parses[0] < next(i for i, line in enumerate(plan) if "Window [" in line)
+
+
+def test_attempts_count_usable_bodies_and_keep_the_last_status(spark):
+    at = [FETCHED + dt.timedelta(hours=h) for h in range(3)]
+    landed = spark.createDataFrame(
+        [(1, 0, at[0], 200, _body()[0]), (1, 0, at[2], 503, "busy"), (1, 0, at[1], 200, "{"),
+         (2, 0, at[1], 200, _body()[0])], PAYLOADS_SCHEMA)
+    got = sorted(tuple(r) for r in pl.payload_attempts(landed).select(
+        "request_id", "n_attempts", "n_ok", "last_status",
+        F.timestamp_diff("hour", "first_fetched_at", "last_fetched_at")).collect())
+    assert got == [(1, 3, 1, "http_error", 2), (2, 1, 1, "ok", 0)]
+
+
 def test_inventory_lists_missing_arrays(spark):
     body = _body(n=4, drop=("rain", "weather_code"), short="showers")[0]
     row = pl.variable_inventory(_payloads(spark, [(200, body)])).first()

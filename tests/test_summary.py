@@ -81,6 +81,23 @@ def test_nan_is_missing(spark):
                 assert other == value, name
 
 
+def test_nan_daylight_duration_is_missing(spark):
+    noon = JUL1 + DAY + 43200
+    for duration, hours in ((math.nan, None), (None, None), (36000.0, 10.0)):
+        daily = daily_df(spark, [(1, 0, JUL1 + DAY, noon - 3600, noon + 3600, duration)])
+        row = _summary(spark, hours=[(noon, {"rain": 1.0})], daily=daily).first()
+        assert row["daylight_hours"] == hours and row["total_rain_daylight"] == pytest.approx(25.4)
+
+
+def test_visibility_is_in_metres_and_humidity_unchanged(spark):
+    hours = [(JUL1 + DAY + 3600 * h, {"visibility": v, "relative_humidity_2m": p})
+             for h, v, p in ((5, 1000.0, 40.0), (6, 2000.0, 60.0), (7, None, 80.0), (8, math.nan, None))]
+    row = _summary(spark, hours=hours).first()
+    assert row["avg_visibility_24h"] == pytest.approx(457.2)
+    assert row["avg_visibility_daylight"] == pytest.approx(609.6)
+    assert row["avg_relative_humidity_2m_24h"] == pytest.approx(60.0)
+
+
 def test_repeated_daily_date_rejects_request(spark):
     daily = _daily(spark).unionByName(_daily(spark, days=(2,)))
     assert _summary(spark, daily=daily).count() == 0
