@@ -24,6 +24,12 @@ def _missing(c: Column) -> Column:
     return c.isNull() | F.isnan(c)
 
 
+def latest_first() -> list[Column]:
+    """The order in which readings of one hour are preferred."""
+    return [F.col("submitted_at").isNull().asc(), F.col("submitted_at").desc(),
+            F.col("request_id").desc(), F.col("landed_at").desc()]
+
+
 def dedupe_hourly(hourly: DataFrame, requests: DataFrame) -> DataFrame:
     """One authoritative reading per (station_id, time).
 
@@ -34,9 +40,7 @@ def dedupe_hourly(hourly: DataFrame, requests: DataFrame) -> DataFrame:
     """
     submitted = requests.select("request_id", "submitted_at")
     ranked = hourly.join(submitted, "request_id", "left")
-    order = Window.partitionBy("station_id", "time").orderBy(
-        F.col("submitted_at").isNull().asc(), F.col("submitted_at").desc(),
-        F.col("request_id").desc(), F.col("landed_at").desc())
+    order = Window.partitionBy("station_id", "time").orderBy(*latest_first())
     return (
         ranked.withColumn("_rank", F.row_number().over(order)).filter("_rank = 1")
         .select("station_id", "time", "request_id", *HOURLY_VARIABLES, "landed_at")
@@ -229,3 +233,25 @@ def heavy_rain_hours(hourly: DataFrame, threshold_inch: float = 0.3) -> DataFram
             .groupBy("station_id", "time")
             .agg(F.max(rain * 25.4).alias("max_rain_mm"),
                  F.min("landed_at").alias("first_landed_at")))
+
+
+def wet_hours(hourly: DataFrame) -> DataFrame:
+    """Station-hours with rain: the greatest among their readings, in mm."""
+    rain = F.max(nan_to_null(F.col("rain")))
+    return (hourly.groupBy("station_id", "time").agg((rain * 25.4).alias("rain_mm"))
+            .filter(F.col("rain_mm") > 0))
+
+
+def rain_events(wet: DataFrame, gap_seconds: int) -> DataFrame:
+    """Runs of wet hours at most ``gap_seconds`` apart, per station.
+
+    The first hour of each event is found and carried forward to its others.
+    """
+    order = Window.partitionBy("station_id").orderBy("time")
+    pause = F.col("time") - F.lag("time").over(order)
+    opens = F.when(pause.isNull() | (pause > gap_seconds), F.col("time"))
+    return (wet.withColumn("opens", opens)
+            .withColumn("event_start", F.max("opens").over(order))
+            .groupBy("station_id", "event_start").agg(
+                F.max("time").alias("event_end"), F.count("*").cast("int").alias("wet_hours"),
+                F.sum("rain_mm").alias("total_mm"), F.max("rain_mm").alias("peak_mm")))

@@ -10,12 +10,14 @@ Distances reported are haversine kilometres.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions.geo import EARTH_RADIUS_KM, haversine_km
 from meteospark.operators.components import connected_components
+from meteospark.session import fresh_folder, store_once
 
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
@@ -66,47 +68,59 @@ def neighbor_pairs(stations: DataFrame, max_km: float = 100.0) -> DataFrame:
             .select("station_a", "station_b", "distance_km"))
 
 
-# Search radii (km) of the successive nearest-station rounds; the last covers the sphere.
-SEARCH_RADII_KM = [50.0, 200.0, 800.0, 3200.0, math.pi * EARTH_RADIUS_KM]
+def nearest_stations(places: DataFrame, stations: DataFrame, k: int) -> DataFrame:
+    """The ``k`` stations closest to each distinct place: latitude, longitude and near.
+
+    ``near`` lists km and station_id, nearest first, ties to the smaller id. Each
+    round looks in the 27 cells around a place. A place is done once its k-th
+    station is closer than the cells' side, because every station closer than that
+    lies in them; the others move on to cells three times as wide, until they cover
+    the sphere. The first side suits stations that are spread evenly. What a round
+    leaves over is stored, so plans don't grow.
+    """
+    spark = stations.sparkSession
+    folder = fresh_folder(spark, "nearest")
+    place = ["latitude", "longitude"]
+    homes = stations.select("station_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    n, found = homes.count(), []
+    side = math.sqrt(8 * math.pi * k / (9 * max(n, 1)))
+    pending = store_once(spark, places.select(*place).distinct(), f"{folder}/0")
+    order = Window.partitionBy(*place).orderBy("km", "station_id")
+    while True:
+        everywhere = side > 1 or n <= k
+        side = 1.01 if everywhere else side
+        best = (probe_cells(pending, *place, side).join(home_cells(homes, "lat", "lon", side), ["cx", "cy", "cz"])
+                .withColumn("km", haversine_km(*map(F.col, [*place, "lat", "lon"])))
+                .withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= k)
+                .groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("km", "station_id"))).alias("near")))
+        if not everywhere:
+            # A little less than the side, for rounding.
+            reach = EARTH_RADIUS_KM * 2 * math.asin(side / 2) * 0.999
+            best = best.filter((F.size("near") == k) & (F.element_at("near", -1)["km"] < reach))
+        found.append(store_once(spark, best, f"{folder}/found-{len(found)}"))
+        if everywhere:
+            return reduce(DataFrame.unionByName, found)
+        pending = store_once(spark, pending.join(found[-1], place, "left_anti"), f"{folder}/{len(found)}")
+        if pending.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        side *= 3
 
 
 def nearest_station(requests: DataFrame, stations: DataFrame) -> DataFrame:
-    """For every request, the closest catalog station (ties to the smaller id).
-
-    Round ``i`` looks in the 27 cells of side ``chord(radius_i)`` around each
-    unresolved request. A request is resolved once its best candidate is
-    strictly closer than that side, because every station closer than the side
-    lies in those cells; the others move on to the next, wider round. Only
-    requests with no station within 3200 km reach the last round, which spans
-    the whole sphere.
-    """
-    pts = stations.select("station_id", "latitude", "longitude")
-    pending = requests.select("request_id", F.col("station_id").alias("req_station"),
-                              F.col("latitude").alias("rlat"), F.col("longitude").alias("rlon"))
-    resolved = []
-    for radius in SEARCH_RADII_KM:
-        side = min(chord_for_km(radius), 2.0) * (1.001 if radius < SEARCH_RADII_KM[-1] else 1.01)
-        probes = probe_cells(pending, "rlat", "rlon", side)
-        homes = home_cells(pts, "latitude", "longitude", side)
-        d = haversine_km(F.col("rlat"), F.col("rlon"), F.col("latitude"), F.col("longitude"))
-        best = (probes.join(homes, ["cx", "cy", "cz"])
-                .withColumn("d", d)
-                .groupBy("request_id", "req_station", "rlat", "rlon")
-                .agg(F.min(F.struct("d", "station_id")).alias("best")))
-        limit_km = EARTH_RADIUS_KM * 2 * math.asin(min(side, 2.0) / 2)
-        last = radius == SEARCH_RADII_KM[-1]
-        done = best if last else best.filter(F.col("best.d") < F.lit(limit_km) / 1.001)
-        resolved.append(done.select(
-            "request_id", F.col("best.station_id").alias("nearest_station_id"),
-            F.col("best.d").alias("distance_km"),
-            (F.col("best.station_id") == F.col("req_station")).alias("same_station")))
-        if last:
-            break
-        pending = pending.join(done.select("request_id"), "request_id", "left_anti")
-    out = resolved[0]
-    for part in resolved[1:]:
-        out = out.unionByName(part)
-    return out
+    """For every request, the closest catalog station (ties to the smaller id)."""
+    best = nearest_stations(requests, stations, 1).withColumn("best", F.col("near")[0])
+    return requests.join(best, ["latitude", "longitude"]).select(
+        "request_id", F.col("best.station_id").alias("nearest_station_id"),
+        F.col("best.km").alias("distance_km"),
+        (F.col("best.station_id") == F.col("station_id")).alias("same_station"))
+
+
+def neighbors(stations: DataFrame, k: int) -> DataFrame:
+    """The ``k`` other stations nearest to each one: station_id, neighbor_id and km."""
+    near = nearest_stations(stations, stations, k + 1)
+    others = F.slice(F.filter("near", lambda s: s["station_id"] != F.col("station_id")), 1, k)
+    return stations.join(near, ["latitude", "longitude"]).select("station_id", F.inline(others)).toDF(
+        "station_id", "km", "neighbor_id")
 
 
 def distance_clusters(stations: DataFrame, max_km: float = 100.0) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteospark.operators import climate as cl
 from meteospark.operators import readings as rd
+from meteospark.operators import water
 from meteospark.plans.summaries import station_day_rows
 from meteospark.sources.tables import Tables
 
@@ -104,3 +105,14 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_active_stations_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reporting stations per month with exact row counts."""
     return cl.approx_active_stations(Tables(spark, data_dir).hourly_readings)
+
+
+def rainfall_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rain to expect once in a year and once in ten years, per station."""
+    return water.return_levels(station_day_rows(spark, data_dir))
+
+
+def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Soil water, runoff and shortage per station and day."""
+    t = Tables(spark, data_dir)
+    return water.soil_balance(water.daily_water(t.hourly_readings, t.requests))

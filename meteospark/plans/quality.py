@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteospark.operators import readings as rd
 from meteospark.operators import requests as rq
-from meteospark.operators import sun
-from meteospark.session import fresh_folder
+from meteospark.operators import screening, sun
+from meteospark.session import fresh_folder, store_once
 from meteospark.sources.tables import Tables
 
 
@@ -90,3 +90,15 @@ def orphan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests naming a station missing from the catalog."""
     t = Tables(spark, data_dir)
     return rq.orphan_requests(t.requests, t.stations)
+
+
+def hourly_quality_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Screen all readings: write clean ones and a quarantine of bad values, and return the latter.
+
+    Readings are judged once and stored, so that both tables agree.
+    """
+    run_dir = run_dir or fresh_folder(spark, "hourly_quality_job")
+    screened = store_once(spark, screening.screen(Tables(spark, data_dir).hourly_readings),
+                          f"{run_dir}/screened")
+    store_once(spark, screening.clean_readings(screened), f"{run_dir}/readings")
+    return store_once(spark, screening.rejected_values(screened), f"{run_dir}/quarantine")

@@ -101,8 +101,10 @@ class MonthlyStore:
         paths = [f"{self.root}/{folder}/{_MONTH}={month}" for month, folder in folders.items()]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read(self) -> DataFrame:
-        return self._read(self._commit()["months"])
+    def read(self, months: set[str] | None = None) -> DataFrame:
+        """All rows, or those of some months (``yyyy-MM``)."""
+        folders = self._commit()["months"]
+        return self._read({m: f for m, f in folders.items() if months is None or m in months})
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` to a new data folder; the folder of each month that has rows."""

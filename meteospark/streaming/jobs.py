@@ -1,5 +1,5 @@
-"""Streaming jobs: keep the daily store, latest conditions and rain alerts current, and
-ingest response bodies as they land."""
+"""Streaming jobs: keep the daily store, latest conditions, rain alerts and rain events current,
+and ingest response bodies as they land."""
 
 from __future__ import annotations
 
@@ -140,6 +140,69 @@ def heavy_rain_alerts(spark: SparkSession, hourly_landing: str, alerts: MonthlyS
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+# Wet hours of one event are at most this far apart.
+EVENT_GAP = 6 * 3600
+
+WET_HOUR_SCHEMA = T.StructType([
+    T.StructField("station_id", T.LongType()), T.StructField("time", T.LongType()),
+    T.StructField("rain_mm", T.DoubleType()),
+])
+
+EVENT_SCHEMA = T.StructType([
+    T.StructField("station_id", T.LongType()), T.StructField("event_start", T.LongType()),
+    T.StructField("event_end", T.LongType()), T.StructField("wet_hours", T.IntegerType()),
+    T.StructField("total_mm", T.DoubleType()), T.StructField("peak_mm", T.DoubleType()),
+])
+EVENT_DATE = "date_from_unix_date(cast(floor(event_start / 86400) as int))"
+
+
+def rain_event_stores(spark: SparkSession, root: str) -> tuple[MonthlyStore, MonthlyStore]:
+    """The stores of wet hours and of rain events under ``root``."""
+    return (MonthlyStore(spark, f"{root}/wet_hours", WET_HOUR_SCHEMA, ["station_id", "time"], ALERT_DATE),
+            MonthlyStore(spark, f"{root}/events", EVENT_SCHEMA, ["station_id", "event_start"], EVENT_DATE))
+
+
+def rain_events(spark: SparkSession, hourly_landing: str, wet_hours: MonthlyStore, events: MonthlyStore,
+                checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+    """Join each station's wet hours into rain events while readings land.
+
+    An hour's rain is the greatest among its readings. A micro-batch takes the
+    events that its wet hours touch apart and puts them together again with the new
+    hours: late ones may lengthen an event or join two. Only the months of these
+    events are read. Hours are stored before events, and both steps end alike when
+    they are repeated, so a restart neither loses nor doubles an event.
+    """
+    stream = _stream(spark, hourly_landing, HOURLY_READINGS_SCHEMA, files_per_batch)
+    hour = ["station_id", "time"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        run_dir = fresh_folder(spark, "rain_events")
+        wet_hours.create_if_absent()
+        events.create_if_absent()
+        fresh = store_once(spark, rd.wet_hours(batch), f"{run_dir}/fresh")
+        if fresh.isEmpty():
+            return
+        near = F.col("time").between(F.col("event_start") - EVENT_GAP, F.col("event_end") + EVENT_GAP)
+        touched = store_once(spark, events.read().join(fresh.select(*hour), "station_id").filter(near)
+                             .select("station_id", "event_start", "event_end").distinct(), f"{run_dir}/touched")
+        # Steps shorter than any month reach all months of an event.
+        spans = touched.select(F.explode(F.concat(F.sequence("event_start", "event_end", F.lit(20 * 86400)),
+                                                  F.array("event_end"))).alias("time"))
+        months = {r[0] for r in fresh.select("time").unionByName(spans).select(
+            F.expr(wet_hours.month)).distinct().collect()}
+        known = wet_hours.read(months)
+        merged = store_once(spark, known.join(fresh, hour, "left_semi").unionByName(fresh).groupBy(*hour).agg(
+            F.max("rain_mm").alias("rain_mm")), f"{run_dir}/merged")
+        inside = F.col("time").between(F.col("event_start"), F.col("event_end"))
+        others = (known.join(touched, "station_id").filter(inside).select(*WET_HOUR_SCHEMA.fieldNames())
+                  .join(merged, hour, "left_anti"))
+        rebuilt = store_once(spark, rd.rain_events(merged.unionByName(others), EVENT_GAP), f"{run_dir}/events")
+        wet_hours.upsert(merged)
+        events.upsert(rebuilt, remove=touched)
+
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
+
+
 def payload_ingest(spark: SparkSession, payload_landing: str, out_root: str, checkpoint: str,
                    files_per_batch: int = 1, available_now: bool = True):
     """Decode bodies as they land: hourly rows of usable bodies are appended to
