@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meteospark.llm import (
     bpe, decontamination, exact_dedup, language, mixing, near_dedup, quality, scoring, token_files,
@@ -93,11 +89,6 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         "bits_per_byte")
 
 
-@F.arrow_udf(T.LongType())
-def _ids_crc32(ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(x.values.to_numpy()) for x in ids], pa.int64())
-
-
 def stored_tokens(spark: SparkSession, data_dir: str,
                   tokenizer_file: str | None = None) -> DataFrame:
     """Every text's place and checksum in token files that were written and read back."""
@@ -106,9 +97,9 @@ def stored_tokens(spark: SparkSession, data_dir: str,
         _documents(spark, data_dir), f"{folder}/ids",
         tokenizer_file or bpe.default_file(WORD_TOKENIZER), WORD_TOKENIZER_END)
     written.write.parquet(f"{folder}/files")
-    read = token_files.read_documents(spark, spark.read.parquet(f"{folder}/files"))
-    return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"),
-                       _ids_crc32("ids").alias("ids_crc32"))
+    read = token_files.read_documents(spark, spark.read.parquet(f"{folder}/files"), as_bytes=True)
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ Ids take the fewest bits that hold the vocabulary. A file has, in this order:
 * the packed ids in blocks of ``BLOCK_IDS`` ids, each padded to whole bytes;
 * the index: doc_ids and, for every document, the ids before it in the file
   (64-bit integers, one more than documents);
-* the footer: bits per id, number of documents and offset of the index (64-bit
-  integers) and the magic bytes.
+* the footer: bits per id, number of documents, how many of them, from the first on,
+  have no doc_id, and offset of the index (64-bit integers) and the magic bytes.
 
 All blocks but the last are equally long, so a block's offset follows from its
 number, and a range of ids is read without what stands before it.
@@ -36,10 +36,11 @@ from tokenizers import Tokenizer
 from meteospark.llm.bpe import byte_letters
 from meteospark.llm.text import BoundedCache, as_bytes, slices
 
-MAGIC = b"BITTOK01"
+MAGIC = b"BITTOK02"
 BLOCK_IDS = 1 << 16
-_FOOTER = struct.Struct("<qqq8s")
-CACHED = 600_000
+_FOOTER = struct.Struct("<qqqq8s")
+# Words whose ids a worker remembers, each of at most 64 bytes: about 50 MB.
+CACHED = 300_000
 
 
 def id_bits(vocabulary: int) -> int:
@@ -72,12 +73,15 @@ class Writer:
     def __init__(self, sink, vocabulary: int):
         self.sink, self.bits = sink, id_bits(vocabulary)
         self.docs: list[int] = []
+        self.unnamed = 0
         self.ends, self.written = [0], 0
         self.waiting: list[np.ndarray] = []
         self.n_waiting = 0
 
-    def add(self, doc_id: int, ids: np.ndarray) -> None:
-        self.docs.append(doc_id)
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        """Documents without a doc_id must come before all others."""
+        self.unnamed += doc_id is None
+        self.docs.append(doc_id or 0)
         self.ends.append(self.ends[-1] + len(ids))
         self.waiting.append(ids)
         self.n_waiting += len(ids)
@@ -96,7 +100,7 @@ class Writer:
     def close(self) -> None:
         self._flush(1)
         self.sink.write(np.array([*self.docs, *self.ends], "<i8").tobytes())
-        self.sink.write(_FOOTER.pack(self.bits, len(self.docs), self.written, MAGIC))
+        self.sink.write(_FOOTER.pack(self.bits, len(self.docs), self.unnamed, self.written, MAGIC))
 
 
 class Reader:
@@ -106,12 +110,13 @@ class Reader:
         self.source = source
         size = source.seek(0, os.SEEK_END)
         source.seek(size - _FOOTER.size)
-        self.bits, n, index, magic = _FOOTER.unpack(source.read(_FOOTER.size))
+        self.bits, n, unnamed, index, magic = _FOOTER.unpack(source.read(_FOOTER.size))
         if magic != MAGIC:
             raise ValueError("not a token file")
         source.seek(index)
         numbers = np.frombuffer(source.read(8 * (2 * n + 1)), "<i8")
-        self.docs, self.ends = numbers[:n], numbers[n:]
+        self.docs = [None] * unnamed + numbers[unnamed:n].tolist()
+        self.ends = numbers[n:]
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The file's ids from ``start`` to before ``stop``."""
@@ -124,14 +129,14 @@ class Reader:
         found = unpack(self.source.read((n * self.bits + 7) // 8), self.bits, n)
         return found[start - first * BLOCK_IDS:stop - first * BLOCK_IDS]
 
-    def documents(self) -> Iterator[tuple[int, int, np.ndarray]]:
+    def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """doc_id, ids before it in the file, and ids of each document, some blocks at a time."""
         at, held = 0, np.empty(0, "<u4")
         for doc, start, stop in zip(self.docs, self.ends, self.ends[1:]):
             if stop > at + len(held):
-                until = max(int(stop), int(start) + 16 * BLOCK_IDS)
+                until = max(int(stop), int(start) + 4 * BLOCK_IDS)
                 at, held = int(start), self.ids(int(start), min(until, int(self.ends[-1])))
-            yield int(doc), int(start), held[start - at:stop - at]
+            yield doc, int(start), held[start - at:stop - at]
 
 
 class WordEncoder:
@@ -188,8 +193,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
     """Encode documents and write them to token files under ``folder``, which all workers share.
 
     Files follow each other in ascending doc_id, and so do the documents in
-    each. ``end_id`` closes every document. A NULL text is only the end. Rows
-    that repeat a doc_id are all written. The tokenizer must be of the kind that
+    each; those without one come first. ``end_id`` closes every document. A NULL text
+    is only the end. Rows that repeat a doc_id are all written. The tokenizer must be of the kind that
     ``WordEncoder`` names.
 
     The result names the files once it is computed: path, first_doc, n_docs
@@ -216,17 +221,20 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
             out.close()
         if out.docs:
             yield pa.RecordBatch.from_pylist([{
-                "path": f"{folder}/{name}", "first_doc": out.docs[0], "n_docs": len(out.docs),
-                "n_ids": out.ends[-1]}])
+                "path": f"{folder}/{name}", "first_doc": None if out.unnamed else out.docs[0],
+                "n_docs": len(out.docs), "n_ids": out.ends[-1]}],
+                schema=pa.schema([("path", pa.string()), ("first_doc", pa.int64()), ("n_docs", pa.int64()),
+                                  ("n_ids", pa.int64())]))
 
     return (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
             .mapInArrow(write, "path string, first_doc long, n_docs long, n_ids long"))
 
 
-def read_documents(spark: SparkSession, files: DataFrame) -> DataFrame:
+def read_documents(spark: SparkSession, files: DataFrame, as_bytes: bool = False) -> DataFrame:
     """All documents of token files: doc_id, start (ids of all documents before it) and ids.
 
     ``files`` is what ``write_tokens`` returned, stored. Files are read in parallel.
+    Ids are an array of integers or, ``as_bytes``, little-endian 32-bit integers in a row.
     """
     before = F.sum("n_ids").over(Window.orderBy("first_doc", "path").rowsBetween(
         Window.unboundedPreceding, -1))
@@ -244,18 +252,22 @@ def read_documents(spark: SparkSession, files: DataFrame) -> DataFrame:
                         ids.append(found)
                         held += len(found)
                         if held > 1 << 20:
-                            yield _rows(docs, starts, ids)
+                            yield _rows(docs, starts, ids, as_bytes)
                             docs, starts, ids, held = [], [], [], 0
-                    yield _rows(docs, starts, ids)
+                    yield _rows(docs, starts, ids, as_bytes)
 
     # A given number of partitions stays, however few rows there are.
-    return placed.repartition(files.count() or 1, "path").mapInArrow(read, "doc_id long, start long, ids array<int>")
-
-
-def _rows(docs: list[int], starts: list[int], ids: list[np.ndarray]) -> pa.RecordBatch:
-    ends = np.cumsum([0, *map(len, ids)])
-    flat = np.concatenate([*ids, np.empty(0, "<u4")]).view("<i4")
+    kind = "binary" if as_bytes else "array<int>"
+    return placed.repartition(files.count() or 1, "path").mapInArrow(
+        read, f"doc_id long, start long, ids {kind}")
+
+
+def _rows(docs: list[int | None], starts: list[int], ids: list[np.ndarray], as_bytes: bool) -> pa.RecordBatch:
+    if as_bytes:
+        column = pa.array([i.tobytes() for i in ids], pa.binary())
+    else:
+        ends = np.cumsum([0, *map(len, ids)])
+        flat = np.concatenate([*ids, np.empty(0, "<u4")]).view("<i4")
+        column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
     return pa.RecordBatch.from_arrays(
-        [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()),
-         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-        ["doc_id", "start", "ids"])
+        [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), column], ["doc_id", "start", "ids"])
