@@ -28,13 +28,16 @@ _LOWEST = -(1 << 62)
 
 
 class KDTree:
-    """Integer vectors (rows of ``points``) with their ids, split into boxes."""
+    """Integer vectors (rows of ``points``) with their ids, split into boxes.
 
-    def __init__(self, points: np.ndarray, ids: np.ndarray):
+    ``copies`` numbers the rows that share an id.
+    """
+
+    def __init__(self, points: np.ndarray, ids: np.ndarray, copies: np.ndarray):
         order = np.arange(len(points))
         self.nodes: list[tuple] = []
         self._split(points, ids, order)
-        self.points, self.ids = points[order], ids[order]
+        self.points, self.ids, self.copies = points[order], ids[order], copies[order]
 
     def _split(self, points: np.ndarray, ids: np.ndarray, order: np.ndarray, start: int = 0) -> int:
         """Add the node of the rows in ``order``, and sort these rows by leaf in place."""
@@ -52,8 +55,8 @@ class KDTree:
         self.nodes[node] = (low, high, smallest, start, start + len(order), children)
         return node
 
-    def best(self, query: np.ndarray, own_id: int, k: int, at_least: int) -> list[tuple[int, int]]:
-        """The k best (score, id), ties to the smaller id, without scores below ``at_least``."""
+    def best(self, query: np.ndarray, own: tuple[int, int], k: int, at_least: int) -> list[tuple[int, int]]:
+        """The k best (score, id) but the row ``own`` (id, copy), ties to the smaller id, without scores below ``at_least``."""
         up, down = np.maximum(query, 0), np.minimum(query, 0)
 
         def entry(node: int) -> tuple[int, int, int]:
@@ -74,7 +77,7 @@ class KDTree:
             scores = self.points[start:stop] @ query
             for i in np.flatnonzero(scores >= at_least):
                 hit = int(scores[i]), -int(self.ids[start + i])
-                if hit[1] == -own_id:
+                if (-hit[1], int(self.copies[start + i])) == own:
                     continue
                 if len(found) < k:
                     heapq.heappush(found, hit)
@@ -92,14 +95,13 @@ def _integers(vectors: pa.ChunkedArray) -> np.ndarray:
 
 def _search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        out: list[tuple[int, int, int]] = []
+        out: list[tuple[int, int, int, int]] = []
         if len(queries) and len(vectors):
-            tree = KDTree(_integers(vectors["vector"]), vectors["id"].to_numpy())
-            for query, i, least in zip(_integers(queries["vector"]), queries["id"].to_pylist(),
-                                       queries["at_least"].to_pylist()):
-                out += [(i, hit, score) for score, hit in tree.best(query, i, k, least)]
-        q, v, s = np.array(out, np.int64).reshape(-1, 3).T
-        return pa.table({"query_id": q, "vec_id": v, "score": s})
+            tree = KDTree(_integers(vectors["vector"]), vectors["id"].to_numpy(), vectors["copy"].to_numpy())
+            for query, *own, least in zip(_integers(queries["vector"]), *[
+                    queries[c].to_pylist() for c in ("id", "copy", "at_least")]):
+                out += [(*own, hit, score) for score, hit in tree.best(query, tuple(own), k, least)]
+        return pa.table(dict(zip(["query_id", "copy", "vec_id", "score"], np.array(out, np.int64).reshape(-1, 4).T)))
 
     return search
 
@@ -111,14 +113,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     queries. Scores are inner products of ``floor(1024 * x)``; ties go to the
     smaller vec_id, and a query with fewer others gets them all. Vectors that
     are NULL or empty, or have NULL or non-finite components, take no part, and
-    only vectors of equal length meet. Of rows that repeat a vec_id, the one
-    with the smallest vector counts.
+    only vectors of equal length meet. Rows without a vec_id take no part either.
+    Rows that share one are queries and candidates of their own.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                      & (F.abs(x) < float("inf")))
-    rows = (vectors.filter(F.size("embedding") > 0).filter(sound)
-            .groupBy(F.col("vec_id").alias("id"), is_query.alias("is_query"))
-            .agg(F.min("embedding").alias("vector")).withColumn("dims", F.size("vector")))
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("vector")).cast("long")
+    rows = (vectors.filter(F.size("embedding") > 0).filter(sound).filter("vec_id IS NOT NULL")
+            .select(F.col("vec_id").alias("id"), is_query.alias("is_query"),
+                    F.col("embedding").alias("vector"), F.size("embedding").alias("dims"))
+            .withColumn("copy", copy))
     n, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
     shards, blocks = -(-n // SHARD_ROWS) or 1, -(-n_queries // QUERY_BLOCK) or 1
     key = ["dims", "shard", "block"]
@@ -133,18 +137,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         # Both sides come from one table; new columns keep them apart.
         own = queries.toDF(*queries.columns)
         return own.groupBy(key).cogroup(stored.groupBy(key)).applyInArrow(
-            _search(k), "query_id long, vec_id long, score long")
+            _search(k), "query_id long, copy long, vec_id long, score long")
 
-    stored = rows.select("id", "vector", "dims", place(shards).alias("shard"),
+    stored = rows.select("id", "copy", "vector", "dims", place(shards).alias("shard"),
                          everywhere(blocks).alias("block"))
-    queries = rows.filter("is_query").select("id", "vector", "dims", place(blocks).alias("block"))
+    queries = rows.filter("is_query").select("id", "copy", "vector", "dims", place(blocks).alias("block"))
     first = search(queries.select("*", place(shards).alias("shard"),
                                   F.lit(_LOWEST).alias("at_least")))
-    kth = first.groupBy(F.col("query_id").alias("id")).agg(
+    kth = first.groupBy(F.col("query_id").alias("id"), "copy").agg(
         F.when(F.count("*") >= k, F.min("score")).alias("kth"))
-    everyone = queries.join(kth, "id", "left").select(
-        "id", "vector", "dims", "block", F.coalesce("kth", F.lit(_LOWEST)).alias("at_least"),
+    everyone = queries.join(kth, ["id", "copy"], "left").select(
+        "id", "copy", "vector", "dims", "block", F.coalesce("kth", F.lit(_LOWEST)).alias("at_least"),
         everywhere(shards).alias("shard"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "copy").orderBy(F.desc("score"), "vec_id"))
     return search(everyone).withColumn("rank", rank).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

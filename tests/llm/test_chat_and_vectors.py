@@ -33,14 +33,18 @@ def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = np.round(rng.normal(size=(600, 6)), 1)
     vectors[100:300] = vectors[0]
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(900, None), (901, [1.0, None] * 3), (902, [float("nan")] * 6), (903, []), (904, [1.0])]
-    df = spark.createDataFrame(rows + odd + rows[:3], "vec_id long, embedding array<double>")
+    # Rows 596 to 599 share their ids with others: equal vectors, and different ones.
+    ids = [*range(596), 50, 50, 51, 51]
+    vectors[596] = vectors[50]
+    rows = [(i, v.tolist()) for i, v in zip(ids, vectors)]
+    odd = [(900, None), (901, [1.0, None] * 3), (902, [float("nan")] * 6), (903, []), (904, [1.0]),
+           (None, [9.0] * 6), (None, [9.0] * 6)]
+    df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     whole = np.floor(1024 * vectors).astype(int)
     want = []
-    for q in range(0, 600, 50):
-        scores = sorted((-int(whole[q] @ v), i) for i, v in enumerate(whole) if i != q)[:10]
-        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores)]
+    for q in (q for q, i in enumerate(ids) if i % 50 == 0):
+        scores = sorted((-int(whole[q] @ v), ids[i]) for i, v in enumerate(whole) if i != q)[:10]
+        want += [(ids[q], n + 1, i, -s) for n, (s, i) in enumerate(scores)]
     got = vector_search.top_k(df, F.col("vec_id") % 50 == 0).collect()
-    assert sorted(map(tuple, got)) == want
+    assert sorted(map(tuple, got)) == sorted(want)
     assert vector_search.top_k(df.filter("false"), F.col("vec_id") == 0).count() == 0
