@@ -39,8 +39,8 @@ from meteospark.llm.text import BoundedCache, as_bytes, slices
 MAGIC = b"BITTOK02"
 BLOCK_IDS = 1 << 16
 _FOOTER = struct.Struct("<qqqq8s")
-# Words whose ids a worker remembers, each of at most 64 bytes: about 50 MB.
-CACHED = 300_000
+# Words whose ids a worker remembers, each of at most 64 bytes: about 80 MB.
+CACHED = 500_000
 
 
 def id_bits(vocabulary: int) -> int:
