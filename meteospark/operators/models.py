@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions import times
 from meteospark.functions.units import nan_to_null
+from meteospark.session import fresh_folder, store_once
 
 REGRESSION_TERMS = ["intercept", "abs_latitude", "elevation_km", "cos_doy", "sin_doy"]
 
@@ -82,7 +83,9 @@ def rain_next_hour_model(deduped: DataFrame, seed: int = 7) -> DataFrame:
     ex = rain_next_hour_examples(deduped)
     cols = [c for c in ex.columns if c.startswith(("f_", "m_"))]
     split = F.pmod(F.xxhash64("station_id", "time", F.lit(seed)), F.lit(10))
-    ex = ex.withColumn("held_out", split < 2)
+    # Written once: the scaler, the model and the scores all read the examples.
+    ex = store_once(ex.sparkSession, ex.withColumn("held_out", split < 2),
+                    fresh_folder(ex.sparkSession, "rain_examples"))
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(ex)
     train = assembled.filter(~F.col("held_out"))
     scaler = StandardScaler(inputCol="raw", outputCol="features").fit(train)
@@ -119,7 +122,8 @@ def climate_clusters(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    prof = climate_profiles(summary)
+    prof = store_once(summary.sparkSession, climate_profiles(summary),
+                      fresh_folder(summary.sparkSession, "climate_profiles"))
     cols = [c for c in prof.columns if c != "station_id"]
     vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec) \

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions import times
-from meteospark.functions.units import metric_columns, nan_to_null
+from meteospark.functions.units import (
+    fahrenheit_to_celsius, inches_to_mm, knots_to_m_per_s, metric_columns, nan_to_null,
+)
 from meteospark.schemas import HOURLY_VARIABLES, METRIC_COLUMNS
 from meteospark.operators.requests import valid_requests
 
@@ -209,21 +211,26 @@ def implausible(hourly: DataFrame) -> DataFrame:
             .select("request_id", "station_id", "time", "issue"))
 
 
-def latest_conditions(deduped: DataFrame) -> DataFrame:
-    """Per station: its latest hour and, per measure, the converted value at the latest
-    hour where that measure is known."""
-    from meteospark.functions.units import fahrenheit_to_celsius, inches_to_mm, knots_to_m_per_s
+CONDITIONS = ["temperature_c", "wind_speed_m_per_s", "rain_mm", "relative_humidity"]
 
-    measures = {
-        "temperature_c": fahrenheit_to_celsius(nan_to_null(F.col("temperature_2m"))),
-        "wind_speed_m_per_s": knots_to_m_per_s(nan_to_null(F.col("wind_speed_10m"))),
-        "rain_mm": inches_to_mm(nan_to_null(F.col("rain"))),
-        "relative_humidity": nan_to_null(F.col("relative_humidity_2m")),
-    }
-    rows = deduped.select("station_id", "time", *[c.alias(n) for n, c in measures.items()])
-    return rows.groupBy("station_id").agg(
+
+def conditions() -> list[Column]:
+    """The measures ``CONDITIONS`` of a reading in metric units, NaN as NULL."""
+    known = [nan_to_null(F.col(c)) for c in ("temperature_2m", "wind_speed_10m", "rain", "relative_humidity_2m")]
+    metric = [fahrenheit_to_celsius(known[0]), knots_to_m_per_s(known[1]), inches_to_mm(known[2]), known[3]]
+    return [c.alias(name) for c, name in zip(metric, CONDITIONS)]
+
+
+def latest_conditions(hours: DataFrame) -> DataFrame:
+    """Per station its latest hour and, per measure, the last known value with its hour.
+
+    ``hours`` has station_id, time and the measures ``CONDITIONS``.
+    """
+    known_at = {n: F.when(F.col(n).isNotNull(), F.col("time")) for n in CONDITIONS}
+    return hours.groupBy("station_id").agg(
         F.max("time").alias("latest_time"),
-        *[F.max_by(n, F.when(F.col(n).isNotNull(), F.col("time"))).alias(n) for n in measures])
+        *[F.max_by(n, at).alias(n) for n, at in known_at.items()],
+        *[F.max(at).alias(f"{n}_time") for n, at in known_at.items()])
 
 
 def heavy_rain_hours(hourly: DataFrame, threshold_inch: float = 0.3) -> DataFrame:

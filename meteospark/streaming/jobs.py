@@ -3,7 +3,7 @@ and ingest response bodies as they land."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,9 +38,9 @@ def readings_to_store(spark: SparkSession, hourly_landing: str, daily_landing: s
                       available_now: bool = True):
     """Keep the daily store current while hourly and daily rows land.
 
-    A micro-batch touches the station-days of its hourly rows, and all days of
-    the requests its daily rows belong to: a repeated date rejects a whole
-    request. Those days are recomputed from everything landed so far and
+    A micro-batch touches the station-days of its hourly rows, and all days in
+    the periods of the requests its daily rows belong to: a repeated date rejects
+    a whole request. Without daily rows, only the hours of touched days are read. Those days are recomputed from everything landed so far and
     replaced in one commit. A day without a summary gets its row of ``initial``
     (what the store held before the stream) back, or goes. Late rows simply
     touch their days again, so none is dropped.
@@ -57,10 +57,14 @@ def readings_to_store(spark: SparkSession, hourly_landing: str, daily_landing: s
         hourly = spark.read.schema(HOURLY_READINGS_SCHEMA).parquet(hourly_landing)
         # All daily rows: a repeated date anywhere in a request rejects the whole request.
         daily = spark.read.schema(DAILY_SUN_SCHEMA).parquet(daily_landing)
-        resent = batch.filter("kind = 'day'").select("request_id").distinct()
-        days = store_once(spark, batch.filter("kind = 'hour'").select(*station_day).unionByName(
-            hourly.join(resent, "request_id", "left_semi").select(*station_day)).distinct(),
-            f"{run_dir}/days")
+        resent = valid.join(batch.filter("kind = 'day'").select("request_id").distinct(), "request_id",
+                            "left_semi")
+        first, last = resent.agg(F.min(F.unix_date("period_start")), F.max(F.unix_date("period_end"))).first()
+        touched = batch.filter("kind = 'hour'").select(*station_day)
+        if first is not None:
+            near = hourly.filter(F.col("time").between(first * 86400, last * 86400 + 86399))
+            touched = touched.unionByName(near.join(resent, "request_id", "left_semi").select(*station_day))
+        days = store_once(spark, touched.distinct(), f"{run_dir}/days")
         lo, hi = days.agg(F.min(F.unix_date("date")), F.max(F.unix_date("date"))).first()
         if lo is None:
             return
@@ -77,33 +81,64 @@ def readings_to_store(spark: SparkSession, hourly_landing: str, daily_landing: s
                 available_now)
 
 
+# What a user of the latest conditions reads; the view also holds the hour of each measure.
+LATEST_COLUMNS = ["station_id", "latest_time", *rd.CONDITIONS]
+
 LATEST_SCHEMA = T.StructType([
     T.StructField("station_id", T.LongType()), T.StructField("latest_time", T.LongType()),
-    T.StructField("temperature_c", T.DoubleType()),
-    T.StructField("wind_speed_m_per_s", T.DoubleType()),
-    T.StructField("rain_mm", T.DoubleType()), T.StructField("relative_humidity", T.DoubleType()),
+    *[T.StructField(n, T.DoubleType()) for n in rd.CONDITIONS],
+    *[T.StructField(f"{n}_time", T.LongType()) for n in rd.CONDITIONS],
 ])
 
 
+def _held_hours(view: DataFrame) -> DataFrame:
+    """The rows of a view as hours: one for the latest hour, and one for each known measure."""
+    def hour(time: str, measure: str | None) -> Column:
+        return F.struct(F.col(time).alias("time"), *[
+            (F.col(n) if n == measure else F.lit(None).cast("double")).alias(n) for n in rd.CONDITIONS])
+
+    hours = F.array(hour("latest_time", None), *[hour(f"{n}_time", n) for n in rd.CONDITIONS])
+    return view.select("station_id", F.explode(hours).alias("hour")).select(
+        "station_id", "hour.*").filter("time IS NOT NULL")
+
+
 def latest_conditions(spark: SparkSession, hourly_landing: str, requests: DataFrame,
                       view: MonthlyStore, checkpoint: str, files_per_batch: int = 1,
                       available_now: bool = True):
     """Maintain each station's latest known conditions as readings land.
 
-    A micro-batch recomputes only the stations it touches, from their landed
-    rows de-duplicated per hour, and upserts one row per station.
+    Streaming state keeps the authoritative reading of every station-hour, as a
+    revision may be of any age. A micro-batch merges the hours it revised with
+    the view. Landed history is read only for stations where a revision took
+    away the value that the view held, so that an older one counts again.
     """
-    stream = _stream(spark, hourly_landing, HOURLY_READINGS_SCHEMA, files_per_batch)
+    best = F.max(F.struct("submitted_at", "request_id", "landed_at", *rd.conditions())).alias("best")
+    hours = (_stream(spark, hourly_landing, HOURLY_READINGS_SCHEMA, files_per_batch)
+             .join(requests.select("request_id", "submitted_at"), "request_id", "left")
+             .groupBy("station_id", "time").agg(best)
+             .select("station_id", "time", *[f"best.{n}" for n in rd.CONDITIONS]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stations = batch.select("station_id").distinct()
-        landed = spark.read.schema(HOURLY_READINGS_SCHEMA).parquet(hourly_landing) \
-            .join(stations, "station_id", "left_semi")
+        run_dir = fresh_folder(spark, "latest_conditions")
         view.create_if_absent()
-        view.upsert(store_once(spark, rd.latest_conditions(rd.dedupe_hourly(landed, requests)),
-                               fresh_folder(spark, "latest_conditions")))
-
-    return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
+        revised = store_once(spark, batch, f"{run_dir}/revised")
+        held = view.read().join(revised.select("station_id").distinct(), "station_id", "left_semi")
+        kept = _held_hours(held).join(revised, ["station_id", "time"], "left_anti")
+        latest = store_once(spark, rd.latest_conditions(kept.unionByName(revised)), f"{run_dir}/latest")
+        before = held.select("station_id", *[F.col(f"{n}_time").alias(f"{n}_before") for n in rd.CONDITIONS])
+        went_back = " OR ".join(f"{n}_before > coalesce({n}_time, {n}_before - 1)" for n in rd.CONDITIONS)
+        lost = store_once(spark, latest.join(before, "station_id").filter(went_back).select("station_id"),
+                          f"{run_dir}/lost")
+        if not lost.isEmpty():
+            landed = spark.read.schema(HOURLY_READINGS_SCHEMA).parquet(hourly_landing).join(
+                lost, "station_id", "left_semi")
+            again = rd.latest_conditions(rd.dedupe_hourly(landed, requests).select(
+                "station_id", "time", *rd.conditions()))
+            latest = store_once(spark, latest.join(lost, "station_id", "left_anti").unionByName(again),
+                                f"{run_dir}/again")
+        view.upsert(latest)
+
+    return _run(hours.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
 
 
 # The date of an alert, for a store of alerts by month.
