@@ -108,7 +108,7 @@ def latest_conditions(spark: SparkSession, hourly_landing: str, requests: DataFr
     """Maintain each station's latest known conditions as readings land.
 
     Streaming state keeps the authoritative reading of every station-hour, as a
-    revision may be of any age. A micro-batch merges the hours it revised with
+    revision may be of any age; on a cluster, use the RocksDB state store. A micro-batch merges the hours it revised with
     the view. Landed history is read only for stations where a revision took
     away the value that the view held, so that an older one counts again.
     """
