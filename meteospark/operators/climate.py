@@ -55,18 +55,20 @@ def precipitation_rollup(summary: DataFrame) -> DataFrame:
 
 
 def temperature_extremes(deduped: DataFrame) -> DataFrame:
-    """Daily min and max air temperature per station with the earliest hour reaching each."""
+    """Daily min and max air temperature per station with the earliest hour reaching each.
+
+    Each temperature's earliest hour is found first, so no tie is left to break. Both
+    steps run on one shuffle by station and day.
+    """
     c = fahrenheit_to_celsius(nan_to_null(F.col("temperature_2m")))
     rows = deduped.select("station_id", times.utc_date("time").alias("date"), "time",
                           c.alias("t"))
-    has = F.col("t").isNotNull()
-    return rows.groupBy("station_id", "date").agg(
-        F.min("t").alias("min_temperature_c"),
-        F.min_by("time", F.when(has, F.struct(F.col("t"), F.col("time")))).alias("min_time"),
-        F.max("t").alias("max_temperature_c"),
-        F.min_by("time", F.when(has, F.struct((-F.col("t")).alias("nt"), F.col("time"))))
-        .alias("max_time"),
-        F.count("t").alias("n_values"),
+    earliest = rows.repartition("station_id", "date").groupBy("station_id", "date", "t").agg(
+        F.min("time").alias("time"), F.count("t").alias("n"))
+    return earliest.groupBy("station_id", "date").agg(
+        F.min("t").alias("min_temperature_c"), F.min_by("time", "t").alias("min_time"),
+        F.max("t").alias("max_temperature_c"), F.max_by("time", "t").alias("max_time"),
+        F.sum("n").alias("n_values"),
     )
 
 
@@ -95,26 +97,22 @@ def top_wettest_days(summary: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _runs(days: DataFrame, flag: str) -> DataFrame:
-    """Maximal runs of consecutive dates with ``flag`` true per station (gaps-and-islands)."""
-    order = Window.partitionBy("station_id").orderBy("date")
-    marked = days.filter(F.col(flag)).withColumn(
-        "_island", F.date_sub("date", F.row_number().over(order)))
-    return marked.groupBy("station_id", "_island").agg(
-        F.min("date").alias("spell_start"), F.count("*").cast("int").alias("spell_days"))
-
-
 def longest_dry_spell(summary: DataFrame) -> DataFrame:
-    """Each station's longest run of consecutive dry days (earliest on ties)."""
+    """Each station's longest run of consecutive dry days (earliest on ties).
+
+    Wet days count as runs of no dry day, so a station without dry days keeps its row.
+    """
     dry = (_zero_if_null("total_rain_24h") + _zero_if_null("total_showers_24h")) == 0
-    runs = _runs(summary.select("station_id", "date", dry.alias("dry")), "dry")
-    order = Window.partitionBy("station_id").orderBy(F.col("spell_days").desc(),
-                                                     F.col("spell_start").asc())
-    best = runs.withColumn("_r", F.row_number().over(order)).filter("_r = 1")
-    stations = summary.select("station_id").distinct()
-    return stations.join(best, "station_id", "left").select(
-        "station_id", "spell_start",
-        F.coalesce(F.col("spell_days"), F.lit(0)).alias("spell_days"))
+    station = Window.partitionBy("station_id")
+    dry_before = F.count_if("dry").over(station.orderBy("date"))
+    runs = (summary.select("station_id", "date", dry.alias("dry"))
+            .withColumn("island", F.when(F.col("dry"), F.date_sub("date", dry_before.cast("int"))))
+            .groupBy("station_id", "island")
+            .agg(F.min(F.when(F.col("dry"), F.col("date"))).alias("spell_start"),
+                 F.count_if("dry").cast("int").alias("spell_days")))
+    best = F.row_number().over(station.orderBy(F.desc("spell_days"), "spell_start"))
+    return runs.withColumn("nth", best).filter("nth = 1").select(
+        "station_id", "spell_start", "spell_days")
 
 
 def rolling_precipitation(summary: DataFrame, days: int = 7) -> DataFrame:
@@ -168,15 +166,19 @@ def warmest_stations(monthly: DataFrame, k: int = 10) -> DataFrame:
 
 
 def diurnal_profile(deduped: DataFrame, stations: DataFrame) -> DataFrame:
-    """Mean air temperature by local hour of day per catalog station."""
+    """Mean air temperature by local hour of day per catalog station.
+
+    Readings are summed by their UTC time of day first, so only a few rows per station
+    meet the catalog.
+    """
     t = nan_to_null(F.col("temperature_2m"))
-    rows = deduped.filter(t.isNotNull()).join(
-        stations.select("station_id", "utc_offset_seconds"), "station_id")
-    hour = F.floor(F.pmod(F.col("time") + F.col("utc_offset_seconds"), F.lit(86400)) / 3600)
-    return (rows.select("station_id", hour.cast("int").alias("local_hour"),
-                        fahrenheit_to_celsius(F.col("temperature_2m")).alias("c"))
-            .groupBy("station_id", "local_hour")
-            .agg(F.avg("c").alias("mean_temperature_c"), F.count("*").alias("n_values")))
+    sums = (deduped.filter(t.isNotNull())
+            .groupBy("station_id", F.pmod("time", F.lit(86400)).alias("of_day"))
+            .agg(F.sum(fahrenheit_to_celsius(t)).alias("c"), F.count("*").alias("n")))
+    hour = F.floor(F.pmod(F.col("of_day") + F.col("utc_offset_seconds"), F.lit(86400)) / 3600)
+    return (sums.join(stations.select("station_id", "utc_offset_seconds"), "station_id")
+            .groupBy("station_id", hour.cast("int").alias("local_hour"))
+            .agg((F.sum("c") / F.sum("n")).alias("mean_temperature_c"), F.sum("n").alias("n_values")))
 
 
 def heat_waves(extremes: DataFrame, threshold_c: float = 30.0, min_days: int = 3) -> DataFrame:
@@ -265,21 +267,16 @@ def interpolate_gaps(deduped: DataFrame, max_gap_seconds: int = 4 * 3600) -> Dat
     ``max_gap_seconds`` of a day boundary are copied into the neighbouring
     day, which is all the context a bounded gap can need.
     """
-    v = nan_to_null(F.col("temperature_2m"))
-    rows = deduped.select("station_id", "time", v.alias("v"),
-                          times.epoch_day("time").alias("bucket"), F.lit(True).alias("own"))
-    known = rows.filter(F.col("v").isNotNull())
-    into_prev = known.filter(F.col("time") - F.col("bucket") * 86400 < max_gap_seconds) \
-        .withColumn("bucket", F.col("bucket") - 1)
-    into_next = known.filter((F.col("bucket") + 1) * 86400 - F.col("time") <= max_gap_seconds) \
-        .withColumn("bucket", F.col("bucket") + 1)
-    context = into_prev.unionByName(into_next).withColumn("own", F.lit(False))
+    v, second = nan_to_null(F.col("temperature_2m")), F.pmod("time", F.lit(86400))
+    shifts = F.array(F.lit(0), F.when(v.isNotNull() & (second < max_gap_seconds), -1),
+                     F.when(v.isNotNull() & (86400 - second <= max_gap_seconds), 1))
+    rows = deduped.select("station_id", "time", v.alias("v"), F.explode(F.array_compact(shifts)).alias("shift")
+                          ).withColumn("bucket", times.epoch_day("time") + F.col("shift"))
     w = Window.partitionBy("station_id", "bucket").orderBy("time")
     point = F.when(F.col("v").isNotNull(), F.struct(F.col("time").alias("t"), F.col("v")))
     prev = F.last(point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     nxt = F.first(point, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
-    joined = (rows.unionByName(context).withColumn("p", prev).withColumn("n", nxt)
-              .filter("own"))
+    joined = rows.withColumn("p", prev).withColumn("n", nxt).filter("shift = 0")
     t0, v0, t1, v1 = F.col("p.t"), F.col("p.v"), F.col("n.t"), F.col("n.v")
     fillable = F.col("v").isNull() & t0.isNotNull() & t1.isNotNull() & \
         (t1 - t0 <= max_gap_seconds)

@@ -140,20 +140,20 @@ def late_rows(hourly: DataFrame, allowed_lag_seconds: int = 2 * 86400) -> DataFr
     by more than ``allowed_lag_seconds``.
 
     Two levels keep a hot station from landing in one task: the running
-    maximum is computed per (station, landing day) inside the day, and the
-    maximum of all earlier landing days comes from a small per-day table.
+    maximum is computed per station and landing hour inside the hour, and the
+    maximum of all earlier landing hours comes from a small table of them.
     """
     rows = hourly.select("request_id", "station_id", "time", "landed_at",
                          F.unix_micros("landed_at").alias("lm"),
-                         F.floor(F.unix_seconds("landed_at") / 86400).alias("lday"))
-    per_day = rows.groupBy("station_id", "lday").agg(F.max("time").alias("day_max"))
-    before = Window.partitionBy("station_id").orderBy("lday").rowsBetween(
+                         F.floor(F.unix_seconds("landed_at") / 3600).alias("lhour"))
+    per_hour = rows.groupBy("station_id", "lhour").agg(F.max("time").alias("hour_max"))
+    before = Window.partitionBy("station_id").orderBy("lhour").rowsBetween(
         Window.unboundedPreceding, -1)
-    prior = per_day.withColumn("prior_max", F.max("day_max").over(before)).drop("day_max")
-    inside = Window.partitionBy("station_id", "lday").orderBy("lm").rangeBetween(
+    prior = per_hour.withColumn("prior_max", F.max("hour_max").over(before)).drop("hour_max")
+    inside = Window.partitionBy("station_id", "lhour").orderBy("lm").rangeBetween(
         Window.unboundedPreceding, -1)
     m = F.greatest(F.col("prior_max"), F.max("time").over(inside))
-    return (rows.join(prior, ["station_id", "lday"]).withColumn("m", m)
+    return (rows.join(prior, ["station_id", "lhour"]).withColumn("m", m)
             .filter(F.col("m").isNotNull() & (F.col("time") < F.col("m") - allowed_lag_seconds))
             .select("request_id", "station_id", "time", "landed_at",
                     (F.col("m") - F.col("time")).alias("lag_seconds")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,8 +60,10 @@ def _double_differs(a: Column, b: Column, rel: float) -> Column:
             .otherwise(a.isNull() != b.isNull()))
 
 
-def _count_true(conds: list[Column]) -> Column:
-    return reduce(lambda x, y: x + y, [F.coalesce(c, F.lit(False)).cast("int") for c in conds])
+def _count_different(a: str, b: str, columns: list[str], differs: Callable[[Column, Column], Column]) -> Column:
+    """In how many of ``columns``, all of one type, the rows ``a`` and ``b`` (prefixes) differ."""
+    sides = [F.array(*[F.col(f"{side}{c}") for c in columns]) for side in (a, b)]
+    return F.size(F.filter(F.zip_with(*sides, differs), lambda different: different))
 
 
 def upsert_preview(store: DataFrame, batches: DataFrame) -> DataFrame:
@@ -76,8 +78,8 @@ def upsert_preview(store: DataFrame, batches: DataFrame) -> DataFrame:
     prev = F.lag(F.struct(F.lit(True).alias("_present"),
                           *[F.col(c) for c in SUMMARY_VALUE_COLUMNS])).over(order)
     rows = both.withColumn("_prev", prev).filter(F.col("batch_id").isNotNull())
-    n_changed = _count_true([_differs(F.col(c), F.col(f"_prev.{c}"))
-                             for c in SUMMARY_VALUE_COLUMNS])
+    n_changed = sum(_count_different("", "_prev.", columns, _differs)
+                    for columns in (SUMMARY_DOUBLE_COLUMNS, SUN_TIME_COLUMNS))
     present = F.col("_prev._present").isNotNull()
     return rows.select(
         "batch_id", *STORE_KEYS,
@@ -113,9 +115,8 @@ def reconcile(store: DataFrame, recomputed: DataFrame, rel: float = 1e-9) -> Dat
     r = recomputed.select(*STORE_KEYS, F.lit(True).alias("_r"),
                           *[F.col(c).alias(f"r_{c}") for c in SUMMARY_VALUE_COLUMNS])
     j = s.join(r, STORE_KEYS, "full")
-    diffs = ([_double_differs(F.col(f"s_{c}"), F.col(f"r_{c}"), rel) for c in SUMMARY_DOUBLE_COLUMNS]
-             + [_differs(F.col(f"s_{c}"), F.col(f"r_{c}")) for c in SUN_TIME_COLUMNS])
-    n = _count_true(diffs)
+    n = (_count_different("s_", "r_", SUMMARY_DOUBLE_COLUMNS, lambda a, b: _double_differs(a, b, rel))
+         + _count_different("s_", "r_", SUN_TIME_COLUMNS, _differs))
     status = (F.when(F.col("_r").isNull(), F.lit("only_store"))
               .when(F.col("_s").isNull(), F.lit("only_recomputed"))
               .when(n > 0, F.lit("different")))

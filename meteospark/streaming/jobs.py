@@ -40,8 +40,8 @@ def readings_to_store(spark: SparkSession, hourly_landing: str, daily_landing: s
 
     A micro-batch touches the station-days of its hourly rows, and all days in
     the periods of the requests its daily rows belong to: a repeated date rejects
-    a whole request. Without daily rows, only the hours of touched days are read. Those days are recomputed from everything landed so far and
-    replaced in one commit. A day without a summary gets its row of ``initial``
+    a whole request. Without daily rows, only the hours of touched days are read.
+    Those days are recomputed from everything landed so far and replaced in one commit. A day without a summary gets its row of ``initial``
     (what the store held before the stream) back, or goes. Late rows simply
     touch their days again, so none is dropped.
     """
@@ -108,8 +108,8 @@ def latest_conditions(spark: SparkSession, hourly_landing: str, requests: DataFr
     """Maintain each station's latest known conditions as readings land.
 
     Streaming state keeps the authoritative reading of every station-hour, as a
-    revision may be of any age; on a cluster, use the RocksDB state store. A micro-batch merges the hours it revised with
-    the view. Landed history is read only for stations where a revision took
+    revision may be of any age; on a cluster, use the RocksDB state store. A micro-batch
+    merges the hours it revised with the view. Landed history is read only for stations where a revision took
     away the value that the view held, so that an older one counts again.
     """
     best = F.max(F.struct("submitted_at", "request_id", "landed_at", *rd.conditions())).alias("best")
@@ -124,18 +124,19 @@ def latest_conditions(spark: SparkSession, hourly_landing: str, requests: DataFr
         revised = store_once(spark, batch, f"{run_dir}/revised")
         held = view.read().join(revised.select("station_id").distinct(), "station_id", "left_semi")
         kept = _held_hours(held).join(revised, ["station_id", "time"], "left_anti")
-        latest = store_once(spark, rd.latest_conditions(kept.unionByName(revised)), f"{run_dir}/latest")
         before = held.select("station_id", *[F.col(f"{n}_time").alias(f"{n}_before") for n in rd.CONDITIONS])
         went_back = " OR ".join(f"{n}_before > coalesce({n}_time, {n}_before - 1)" for n in rd.CONDITIONS)
-        lost = store_once(spark, latest.join(before, "station_id").filter(went_back).select("station_id"),
-                          f"{run_dir}/lost")
+        merged = rd.latest_conditions(kept.unionByName(revised))
+        checked = store_once(spark, merged.join(before, "station_id", "left").select(
+            *merged.columns, F.coalesce(F.expr(went_back), F.lit(False)).alias("went_back")), f"{run_dir}/latest")
+        latest = checked.filter("NOT went_back").drop("went_back")
+        lost = checked.filter("went_back").select("station_id")
         if not lost.isEmpty():
             landed = spark.read.schema(HOURLY_READINGS_SCHEMA).parquet(hourly_landing).join(
                 lost, "station_id", "left_semi")
             again = rd.latest_conditions(rd.dedupe_hourly(landed, requests).select(
                 "station_id", "time", *rd.conditions()))
-            latest = store_once(spark, latest.join(lost, "station_id", "left_anti").unionByName(again),
-                                f"{run_dir}/again")
+            latest = store_once(spark, latest.unionByName(again), f"{run_dir}/again")
         view.upsert(latest)
 
     return _run(hours.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
@@ -245,8 +246,8 @@ def payload_ingest(spark: SparkSession, payload_landing: str, out_root: str, che
 
     A body landed again for the same request is dropped by streaming state;
     landings with and without status 200 count apart, so a failure hides no answer.
-    Each micro-batch writes its own ``batch_id=`` folder with overwrite, so a
-    replay after a restart neither loses nor repeats rows.
+    A micro-batch is decoded once and stored. It writes its own ``batch_id=`` folder
+    with overwrite, so a replay after a restart neither loses nor repeats rows.
     """
     landed = (_stream(spark, payload_landing, PAYLOADS_SCHEMA, files_per_batch)
               .withColumn("body_sha", F.sha2("body", 256))
@@ -255,6 +256,7 @@ def payload_ingest(spark: SparkSession, payload_landing: str, out_root: str, che
     classified = pl.classify(pl.decode(landed))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = store_once(spark, batch, fresh_folder(spark, "payload_ingest"))
         usable = batch.filter(F.col("status") == "ok")
         pl.hourly_rows(usable).write.mode("overwrite").parquet(
             f"{out_root}/readings/batch_id={batch_id}")
