@@ -5,13 +5,13 @@ Several predictors look up what the next bit mostly was in the training texts
 after the same context: the last three or five bytes, or the word before and the
 beginning of this one. Contexts go on across the borders of words. The
 log-odds are added up with weights, which each text starts anew and which change
-along the text towards the predictors that were right. There is one set of weights
+after every bit towards the predictors that were right. There is one set of weights
 for each number of predictors that know their context.
 
 A byte is four bits for the most common letters, and twelve for all others. Where
 the predictors look depends on the text alone, so numpy finds all these places at
-once. Only the weights need an order: they change after every ``RUN`` groups of four
-bits, about four hundred bytes.
+once. Only the weights need an order: many texts go side by side, one bit of each at
+a time.
 
 A to Z count as lower case. Every such text has a chance, and the probabilities
 of all of them sum to at most 1.
@@ -20,9 +20,9 @@ The steps, all over the whole corpus:
 
 1. ``learn`` counts the training words in a stored table, and the bits that
    follow each context in hashed tables.
-2. ``score`` deals the texts into blocks and predicts each block's texts side by
-   side. The distinct words of each block also go out to meet their counts, for the
-   base score.
+2. ``score`` deals the texts into blocks of similar length and predicts each block's
+   texts side by side. The distinct words of each block also go out to meet their
+   counts, for the base score.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.llm.text import as_bytes, slices
@@ -43,32 +43,39 @@ from meteospark.session import fresh_folder
 
 END = b""
 BLOCK_BYTES, BLOCK_ROWS = 18_000_000, 100_000
+# Texts whose lengths have equally many binary digits share blocks; those below 1 KB count as alike.
+_FEWEST_DIGITS = 10
 # Every task that counts bits hands on whole tables, so each gets this much text.
 _COUNTED_BYTES = 64_000_000
-# Text that numpy handles at once. Longer texts are cut into such parts.
+# Longer texts are cut into parts of this many bytes.
 _AT_ONCE = 200_000
+# Text for which numpy finds the places at once, so that they stay in a processor's cache.
+_IN_CACHE = 50_000
+# Text that is read side by side, and how many groups of four bits are made ready at a time.
+_SIDE_BY_SIDE, _STRETCH = 8_000_000, 16_384
 
 # Bytes that each predictor sees; the last one sees this word so far and the one before.
 ORDERS = (3, 5, None)
 # Slots of each predictor: as many as the training texts have bytes, up to 2 ** 22. The counts of a
 # task then take 50 MB, and the learned tables 12 MB.
 LEAST_SLOT_BITS, MOST_SLOT_BITS = 12, 22
-RUN = 512
 
 # No byte of a UTF-8 text has these values: the end of a text, and a word that stands before it.
 _TEXT_END, _BEFORE = b"\xff", b" \xfe "
 _CONTEXT = 8
 # The most common bytes of texts in Latin letters. They take four bits, 0 to 14; 15 starts any other.
+_COMMON = b" etaonihsrdlcum"
 _RANK = np.full(256, 15, np.uint8)
-_RANK[np.frombuffer(b" etaonihsrdlcum", np.uint8)] = np.arange(15)
+_RANK[np.frombuffer(_COMMON, np.uint8)] = np.arange(15)
 
-# For a group of four bits, how far to shift it for the way to each bit, and the bits as -1 and 1.
-_DOWN = np.arange(4, 0, -1, dtype=np.uint8)[:, None, None]
-_SIGNS = (np.arange(16) >> np.arange(3, -1, -1)[:, None] & 1) * np.float32(2) - np.float32(1)
+# For each group of four bits and each of its bits: the slot of the bit among the 16 of a context, and
+# what turns log-odds of a 1 into those against the bit.
+_PATHS = (np.arange(16)[:, None] | 16) >> np.arange(4, 0, -1)
+_AGAINST = (1 - 2 * (np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1)).astype(np.int8)
 
 _PIECE = 1 << 18
 _PRIOR = 0.4
-_START, _RATE = 0.4, 0.001
+_START, _RATE = 0.4, 0.004
 # Log-odds are kept as whole tenths.
 _STEPS = 10
 _MIX, _STIR, _STATE = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC4CEB9FE1A85EC53, 0xD6E8FEB86659FD93))
@@ -107,11 +114,11 @@ def _parts(texts: Iterable[bytes]) -> Iterator[_Part]:
             yield _Part(i, before + text[start:start + _AT_ONCE], len(before))
 
 
-def _together(parts: Iterable[_Part]) -> Iterator[list[_Part]]:
-    """Parts in groups of about ``_AT_ONCE`` bytes."""
+def _together(parts: Iterable[_Part], limit: int) -> Iterator[list[_Part]]:
+    """Parts in groups of about ``limit`` bytes."""
     group, size = [], 0
     for part in parts:
-        if group and size + len(part.data) > _AT_ONCE:
+        if group and size + len(part.data) > limit:
             yield group
             group, size = [], 0
         group.append(part)
@@ -144,9 +151,9 @@ def _contexts(data: np.ndarray) -> Iterator[np.ndarray]:
         yield seen * _MIX
 
 
-def _places(parts: list[_Part], slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The groups of four bits of all parts in a row (each 0 to 15), which 16 slots each predictor
-    has for them (predictor, group), and the number of groups of each part."""
+def _places(parts: list[_Part], slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of four bits of all parts in a row (each 0 to 15), and which 16 slots each
+    predictor has for them (predictor, group)."""
     data = np.frombuffer(b"".join(p.data for p in parts), np.uint8)
     lengths = np.array([len(p.data) for p in parts])
     nth = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -168,8 +175,7 @@ def _places(parts: list[_Part], slots: int) -> tuple[np.ndarray, np.ndarray, np.
         # The second and third four bits of a byte also see those before them.
         own[rare + 1] = slot(seen[rare_at] + _STATE)
         own[rare + 2] = slot(seen[rare_at] + (high + np.uint64(2)) * _STATE)
-    sizes = lengths - parts[0].n_before
-    return value, found, np.add.reduceat(groups, np.cumsum(sizes) - sizes)
+    return value, found
 
 
 def slot_bits(n_bytes: int) -> int:
@@ -185,8 +191,8 @@ def count_bits(texts: list[bytes], slots: int = 1 << LEAST_SLOT_BITS) -> np.ndar
 
 
 def _add_bits(counts: np.ndarray, texts: list[bytes]) -> None:
-    for parts in _together(_parts(texts)):
-        value, found, _ = _places(parts, counts.shape[1])
+    for parts in _together(_parts(texts), _IN_CACHE):
+        value, found = _places(parts, counts.shape[1])
         for own, slot in zip(counts, found):
             np.add.at(own, slot * 16 + value, np.float32(1))
 
@@ -202,55 +208,90 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(odds * _STEPS), -127, 127).astype(np.int8).reshape(counts.shape)
 
 
+def _evidence_table(odds: np.ndarray) -> np.ndarray:
+    """For each context and each group of four bits that may come (predictor, context * 16 + group),
+    how much the predictor speaks against each of the bits: four signed bytes in one number."""
+    table = odds.reshape(-1, 16).take(_PATHS.ravel(), axis=1)
+    table *= _AGAINST.ravel()
+    return table.view(np.uint32).reshape(len(odds), -1)
+
+
 def text_bits(odds: np.ndarray, texts: list[bytes]) -> np.ndarray:
     """Bits that the model takes for each text and its end."""
     bits = np.zeros(len(texts))
+    table = _evidence_table(odds)
     # Texts of similar length go side by side.
-    for parts in _together(sorted(_parts(texts), key=lambda p: -len(p.data))):
-        np.add.at(bits, [p.text for p in parts], _part_bits(odds, parts))
+    for parts in _together(sorted(_parts(texts), key=lambda p: -len(p.data)), _SIDE_BY_SIDE):
+        np.add.at(bits, [p.text for p in parts], _part_bits(table, parts))
     return bits
 
 
-def _part_bits(odds: np.ndarray, parts: list[_Part]) -> np.ndarray:
-    value, found, sizes = _places(parts, odds.shape[1])
-    # Places in the joined tables of all predictors, whose 16 slots are fetched as one number.
-    found += np.arange(len(ORDERS))[:, None] * (odds.shape[1] // 16)
-    contexts = odds.reshape(-1).view(np.complex128)
+def _evidence(table: np.ndarray, parts: list[_Part]) -> tuple[np.ndarray, np.ndarray]:
+    """What each predictor says about the groups of four bits of all parts in a row (predictor,
+    group), and the number of groups of each part."""
+    # Common bytes are one group and all others three.
+    sizes = np.array([len(p.data) + 2 * len(p.data[p.n_before:].translate(None, _COMMON)) - p.n_before
+                      for p in parts])
+    said, done = np.empty((len(ORDERS), sizes.sum()), np.uint32), 0
+    for some in _together(parts, _IN_CACHE):
+        value, found = _places(some, table.shape[1])
+        found *= 16
+        found += value
+        for own, slot, out in zip(table, found, said[:, done:done + len(value)]):
+            out[:] = own.take(slot)
+        done += len(value)
+    return said, sizes
+
+
+def _part_bits(table: np.ndarray, parts: list[_Part]) -> np.ndarray:
+    """Bits that each part takes. The parts are read side by side, one bit of each at a time, and
+    after every bit each part's weights change."""
+    said, sizes = _evidence(table, parts)
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
     n, n_sets = len(parts), len(ORDERS) + 1
-    weights = np.full(len(ORDERS) * n_sets * n, _START, np.float32)
-    of_predictor = np.arange(len(ORDERS))[:, None, None] * (n_sets * n)
-    bits = np.zeros(n)
-    for start in range(0, sizes[0], RUN):
-        # The parts that reach this run; those that end within it are masked.
+    # A bit's chance is (1 - tanh(s / 2)) / 2, where s is the weighted sum of what speaks against it.
+    # Both factors of the sum are scaled so that it comes halved and a step needs no rate.
+    root = _RATE ** 0.5
+    weights = np.full(len(ORDERS) * n_sets * n, _START / root, np.float32)
+    of_predictor = np.arange(len(ORDERS))[:, None] * (n_sets * n)
+    bits, one = np.zeros(n), np.float32(1)
+    start = 0
+    while start < sizes[0]:
+        # The parts that reach this stretch; those that end within it are masked.
         m = int(np.searchsorted(-sizes, -start))
-        nth = np.arange(start, min(start + RUN, sizes[0]))[:, None]
+        nth = np.arange(start, min(start + _STRETCH // m + 1, sizes[0]))[:, None]
+        start += len(nth)
         live = nth < sizes[:m]
-        at = np.minimum(starts[:m] + nth, len(value) - 1)
-        four = value.take(at)
-        path = (16 | four) >> _DOWN
-        slots = contexts.take(found.take(at, axis=1)).view(np.int8)
-        first = np.arange(0, slots.size, 16).reshape(len(ORDERS), 1, *at.shape)
-        x = slots.take(first + path)
-        # The first bit's slots tell which contexts are known.
-        known = (x[:, 0] != 0).view(np.int8).sum(axis=0, dtype=np.int8)
-        cell = known * np.int64(n) + np.arange(m) + of_predictor
-        x = x * np.float32(1 / _STEPS)
-        sign = _SIGNS.take(four, axis=1)
-        sign *= live
-        mixed = np.einsum("krm,kbrm->brm", weights.take(cell), x)
-        mixed *= sign
+        against = said.take(np.minimum(starts[:m] + nth, said.shape[1] - 1), axis=1)
+        against *= live
+        against = against.view(np.int8).reshape(*against.shape, 4)
+        # The first bit's log-odds tell which contexts are known.
+        known = np.count_nonzero(against[..., 0], axis=0)
+        cells = (known * n + np.arange(m))[:, None] + of_predictor
+        x = against.transpose(1, 3, 0, 2).astype(np.float32, order="C")
+        x *= np.float32(root / 2 / _STEPS)
+        halves = np.empty((len(nth), 4, m), np.float32)
+        step, wrong = np.empty((len(ORDERS), m), np.float32), np.empty(m, np.float32)
+        for four, sums, cell in zip(x, halves, cells):
+            own = weights.take(cell)
+            for now, half in zip(four, sums):
+                np.multiply(own, now, step)
+                np.add(step[0], step[1], half)
+                np.add(half, step[2], half)
+                np.tanh(half, wrong)
+                np.add(wrong, one, wrong)
+                np.multiply(now, wrong, step)
+                np.subtract(own, step, own)
+            weights[cell] = own
         # One over the probability of what came.
-        rarity = np.exp(-np.clip(mixed, -20, 20, out=mixed), out=mixed)
+        halves *= 2
+        rarity = np.exp(np.clip(halves, -20, 20, out=halves), out=halves)
         rarity += 1
         # One logarithm for four bits; their product stays far below the largest float.
-        four_bits = np.log(rarity[0] * rarity[1] * rarity[2] * rarity[3])
+        four_bits = np.log(rarity[:, 0] * rarity[:, 1] * rarity[:, 2] * rarity[:, 3])
         four_bits *= live
         bits[:m] += four_bits.sum(axis=0, dtype=float) / np.log(2)
-        sign *= 1 - 1 / rarity
-        change = np.einsum("brm,kbrm->krm", sign, x)
-        weights += _RATE * np.bincount(cell.ravel(), change.ravel(), len(weights))
     result = np.empty(n)
     result[order] = bits
     return result
@@ -346,6 +387,21 @@ def _sum_texts(block: pa.Table, words: pa.Table, model: Model) -> pa.Table:
         "bits_per_byte": bits / np.array([max(1, len(t)) for t in texts])})
 
 
+def _blocks(docs: DataFrame) -> tuple[int, Column]:
+    """How many blocks the texts need, and the block of each text. Texts of a block have similar
+    lengths, so that few go on alone when the others have ended."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    digits = F.greatest(F.length(F.bin(size)), F.lit(_FEWEST_DIGITS))
+    blocks, block = 0, F.lit(0).cast("long")
+    for row in docs.groupBy(digits.alias("digits")).agg(
+            F.sum(size.cast("long")).alias("size"), F.count("*").alias("n")).collect():
+        own = row["size"] // BLOCK_BYTES + row["n"] // BLOCK_ROWS + 1
+        block = F.when(digits == row["digits"], F.pmod(F.xxhash64("doc_id", "text"), F.lit(own)) + blocks
+                       ).otherwise(block)
+        blocks += own
+    return max(blocks, 1), block
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """One row per document with the log10 probabilities of its text.
 
@@ -356,9 +412,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     doc_id, and columns other than doc_id and text are ignored.
     """
     spark = docs.sparkSession
-    blocks = _text_bytes(docs) // BLOCK_BYTES + docs.count() // BLOCK_ROWS + 1
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
-                        ).repartition(blocks, "block")
+    blocks, block = _blocks(docs)
+    dealt = docs.select("doc_id", "text", block.alias("block")).repartition(blocks, "block")
     asked = dealt.groupBy("block").applyInArrow(_block_words, "block long, nth int, word binary")
     answered = (asked.join(spark.read.parquet(model.word_counts), "word", "left")
                 .select("block", "nth", F.coalesce("n", F.lit(0)).alias("n")))

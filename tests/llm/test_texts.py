@@ -244,6 +244,26 @@ def test_text_probabilities_depend_on_the_order_of_words():
     assert as_read == again and as_read < mixed - 5
 
 
+def test_weights_change_after_every_bit():
+    """Against a plain loop over the bits of each text."""
+    rnd = random.Random(4)
+    texts = [" ".join(rnd.choices(WORDS + ["Žluť", "42"], k=k)).encode() for k in (1, 0, 40, 300, 41)]
+    odds = scoring.log_odds(scoring.count_bits(texts[2:4]))
+    for text, got in zip(texts, scoring.text_bits(odds, texts)):
+        value, found = scoring._places(list(scoring._parts([text])), odds.shape[1])
+        weights = np.full((len(scoring.ORDERS) + 1, len(scoring.ORDERS)), scoring._START)
+        bits = 0
+        for four, slots in zip(value.tolist(), found.T):
+            slots = odds.reshape(len(odds), -1, 16)[np.arange(len(odds)), slots] / scoring._STEPS
+            own = weights[np.count_nonzero(slots[:, 1])]
+            for nth in range(4):
+                bit, x = four >> 3 - nth & 1, slots[:, (16 | four) >> 4 - nth]
+                chance = 1 / (1 + math.exp(-own @ x))
+                bits -= math.log2(chance if bit else 1 - chance)
+                own += scoring._RATE * (bit - chance) * x
+        assert got == pytest.approx(bits, rel=1e-4)
+
+
 def test_language_of_held_out_texts(spark):
     # Made up: two languages with words of their own.
     rnd = random.Random(2)
