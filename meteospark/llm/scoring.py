@@ -51,8 +51,9 @@ _COUNTED_BYTES = 64_000_000
 _AT_ONCE = 200_000
 # Text for which numpy finds the places at once, so that they stay in a processor's cache.
 _IN_CACHE = 50_000
-# Text that is read side by side, and how many groups of four bits are made ready at a time.
-_SIDE_BY_SIDE, _STRETCH = 8_000_000, 16_384
+# Text that is read side by side, which takes some 17 bytes of memory a byte, and how many groups of four
+# bits are made ready at a time.
+_SIDE_BY_SIDE, _STRETCH = 8_000_000, 65_536
 
 # Bytes that each predictor sees; the last one sees this word so far and the one before.
 ORDERS = (3, 5, None)
@@ -67,6 +68,7 @@ _CONTEXT = 8
 _COMMON = b" etaonihsrdlcum"
 _RANK = np.full(256, 15, np.uint8)
 _RANK[np.frombuffer(_COMMON, np.uint8)] = np.arange(15)
+_GROUPS = np.where(_RANK == 15, 3, 1)
 
 # For each group of four bits and each of its bits: the slot of the bit among the 16 of a context, and
 # what turns log-odds of a 1 into those against the bit.
@@ -158,12 +160,14 @@ def _places(parts: list[_Part], slots: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(p.data) for p in parts])
     nth = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     at = np.flatnonzero(nth >= parts[0].n_before)
-    groups = np.where(_RANK[data[at]] == 15, 3, 1)
+    groups = _GROUPS.take(data.take(at))
     byte, first = np.repeat(at, groups), np.cumsum(groups) - groups
-    value = _RANK[data[byte]]
-    rare, rare_at = first[groups == 3], at[groups == 3]
+    value = _RANK.take(data.take(byte))
+    is_rare = np.flatnonzero(groups == 3)
+    rare, rare_at = first.take(is_rare), at.take(is_rare)
     high, low = data[rare_at] >> 4, data[rare_at] & 15
     value[rare + 1], value[rare + 2] = high, low
+    after_high = (high + np.uint64(2)) * _STATE
 
     def slot(hashed: np.ndarray) -> np.ndarray:
         hashed = (hashed ^ hashed >> np.uint64(32)) * _STIR
@@ -173,8 +177,9 @@ def _places(parts: list[_Part], slots: int) -> tuple[np.ndarray, np.ndarray]:
     for own, seen in zip(found, _contexts(data)):
         slot(seen).take(byte, out=own, mode="clip")
         # The second and third four bits of a byte also see those before them.
-        own[rare + 1] = slot(seen[rare_at] + _STATE)
-        own[rare + 2] = slot(seen[rare_at] + (high + np.uint64(2)) * _STATE)
+        seen = seen.take(rare_at)
+        own[rare + 1] = slot(seen + _STATE)
+        own[rare + 2] = slot(seen + after_high)
     return value, found
 
 
@@ -220,9 +225,12 @@ def text_bits(odds: np.ndarray, texts: list[bytes]) -> np.ndarray:
     """Bits that the model takes for each text and its end."""
     bits = np.zeros(len(texts))
     table = _evidence_table(odds)
-    # Texts of similar length go side by side.
-    for parts in _together(sorted(_parts(texts), key=lambda p: -len(p.data)), _SIDE_BY_SIDE):
-        np.add.at(bits, [p.text for p in parts], _part_bits(table, parts))
+    # Texts of similar length go side by side, in groups of like size: a few long texts alone take long.
+    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+    size = sum(map(len, texts)) + len(texts) * 2 * _CONTEXT
+    limit = size // max(1, round(size / _SIDE_BY_SIDE)) + _AT_ONCE
+    for parts in _together(_parts(texts[i] for i in order), limit):
+        np.add.at(bits, [order[p.text] for p in parts], _part_bits(table, parts))
     return bits
 
 
@@ -238,7 +246,7 @@ def _evidence(table: np.ndarray, parts: list[_Part]) -> tuple[np.ndarray, np.nda
         found *= 16
         found += value
         for own, slot, out in zip(table, found, said[:, done:done + len(value)]):
-            out[:] = own.take(slot)
+            own.take(slot, out=out, mode="clip")
         done += len(value)
     return said, sizes
 
@@ -273,12 +281,13 @@ def _part_bits(table: np.ndarray, parts: list[_Part]) -> np.ndarray:
         x *= np.float32(root / 2 / _STEPS)
         halves = np.empty((len(nth), 4, m), np.float32)
         step, wrong = np.empty((len(ORDERS), m), np.float32), np.empty(m, np.float32)
+        first, second, third = step
         for four, sums, cell in zip(x, halves, cells):
             own = weights.take(cell)
             for now, half in zip(four, sums):
                 np.multiply(own, now, step)
-                np.add(step[0], step[1], half)
-                np.add(half, step[2], half)
+                np.add(first, second, half)
+                np.add(half, third, half)
                 np.tanh(half, wrong)
                 np.add(wrong, one, wrong)
                 np.multiply(now, wrong, step)
@@ -367,9 +376,8 @@ def _block_words(block: pa.Table) -> pa.Table:
                      "word": pa.array(sorted(words), pa.binary())})
 
 
-def _sum_texts(block: pa.Table, words: pa.Table, model: Model) -> pa.Table:
-    """The scores of each text, with the word counts that came back for the block."""
-    texts = as_bytes(block["text"].combine_chunks())
+def _base_scores(texts: list[bytes], words: pa.Table, model: Model) -> dict[str, np.ndarray]:
+    """What the word counts that came back for a block say about each of its texts."""
     # Words get numbers as they come, and then the counts of their places in byte order.
     number: defaultdict[bytes, int] = defaultdict(count().__next__)
     found = [np.fromiter(map(number.__getitem__, tokens(text)), np.int32) for text in texts]
@@ -379,11 +387,18 @@ def _sum_texts(block: pa.Table, words: pa.Table, model: Model) -> pa.Table:
     base = np.log10((n + 1) / (model.tokens + model.distinct + 1))
     lengths = np.array([len(f) for f in found])
     starts, every = np.cumsum(lengths) - lengths, np.concatenate(found)
+    return {"n_tokens": lengths, "n_known": np.add.reduceat((n > 0).astype(np.int64)[every], starts),
+            "base_score": np.add.reduceat(base[every], starts)}
+
+
+def _sum_texts(block: pa.Table, words: pa.Table, model: Model) -> pa.Table:
+    """The scores of each text, with the word counts that came back for the block."""
+    texts = as_bytes(block["text"].combine_chunks())
+    # The words are gone from memory before the bits need theirs.
+    base = _base_scores(texts, words, model)
     bits = text_bits(model.odds, texts)
     return pa.table({
-        "doc_id": block["doc_id"], "n_tokens": lengths,
-        "n_known": np.add.reduceat((n > 0).astype(np.int64)[every], starts),
-        "base_score": np.add.reduceat(base[every], starts), "score": -bits * np.log10(2),
+        "doc_id": block["doc_id"], **base, "score": -bits * np.log10(2),
         "bits_per_byte": bits / np.array([max(1, len(t)) for t in texts])})
 
 

@@ -6,8 +6,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -229,6 +231,26 @@ def test_probabilities(docs, rows, none):
     assert scoring.score(none, scoring.learn(none)).count() == 0
 
 
+def test_scoring_a_block_takes_no_more_memory_than_its_bits():
+    texts = [" ".join("".join(random.Random(200 * i + j).choices("etaonihsrdlcum", k=6)) for j in range(200))
+             for i in range(400)]
+    block = pa.table({"block": [0] * len(texts), "doc_id": range(len(texts)), "text": texts})
+    words = scoring._block_words(block)
+    words = words.append_column("n", pa.array([1] * len(words)))
+    odds = scoring.log_odds(scoring.count_bits([b"the river walks"]))
+
+    def peak(job):
+        job()
+        tracemalloc.start()
+        job()
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    bits = peak(lambda: scoring.text_bits(odds, [text.encode() for text in texts]))
+    assert peak(lambda: scoring._sum_texts(block, words, scoring.Model("", 9, 9, odds))) < 1.1 * bits
+
+
 def test_text_probabilities_sum_to_less_than_one():
     odds = scoring.log_odds(scoring.count_bits([b"", b"", b"", b"", b"", b"a", b"a", b"ab", b"b"]))
     short = [b"", *(bytes([b]) for b in range(255) if not 65 <= b <= 90)]
